@@ -66,8 +66,8 @@ def hourly_profile_wide(profile: DataFrame) -> DataFrame:
     rows = profile.where(F.col("hour_of_day").isNotNull())
     wide = (rows.groupBy("segment").pivot("hour_of_day", list(range(24))).agg(F.first("avg_flow")))
     wide = wide.select("segment", *[F.col(str(h)).alias(HOUR_COLUMNS[h]) for h in range(24)])
-    counts = rows.groupBy("segment").agg(F.sum("n_readings").alias("n_readings"))
-    return wide.join(counts, wide["segment"].eqNullSafe(counts["segment"])).drop(counts["segment"])
+    counts = rows.groupBy(F.col("segment").alias("_cseg")).agg(F.sum("n_readings").alias("n_readings"))
+    return wide.join(counts, wide["segment"].eqNullSafe(counts["_cseg"])).drop("_cseg")
 
 
 def weekday_hour_profile(readings: DataFrame) -> DataFrame:

@@ -106,7 +106,8 @@ def flow_by_holiday(readings: DataFrame, periods: DataFrame,
                 F.count(F.when(F.col("starts_at").isNotNull() & F.col("ends_at").isNotNull(), 1)).alias("_t"),
                 F.count(F.when(F.col("starts_at").isNull() | F.col("ends_at").isNull(), 1)).alias("_u")))
     n_periods = p.select(F.count(F.lit(1))).scalar()
-    j = totals.join(hits, totals["ts"].eqNullSafe(hits["ts"]), "left").drop(hits["ts"])
+    hits = hits.withColumnRenamed("ts", "_hts")
+    j = totals.join(hits, totals["ts"].eqNullSafe(hits["_hts"]), "left").drop("_hts")
     t = F.coalesce(F.col("_t"), F.lit(0))
     u = F.when(F.col("ts").isNull(), n_periods).otherwise(F.coalesce(F.col("_u"), F.lit(0)))
     f = F.when(F.col("ts").isNull(), F.lit(0)).otherwise(n_periods - t - u)

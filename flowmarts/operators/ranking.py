@@ -38,5 +38,5 @@ def global_dense_rank(df: DataFrame, key: str, descending: bool = True, name: st
     """Dense rank of ``key`` over the whole table: equal keys share a rank and the next
     distinct key gets the next integer. Null keys are ranked last."""
     order = [F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_last()]
-    ranks = global_row_number(df.select(key).distinct(), order, name)
-    return df.join(ranks, df[key].eqNullSafe(ranks[key])).drop(ranks[key])
+    ranks = global_row_number(df.select(key).distinct(), order, name).withColumnRenamed(key, "_rkey")
+    return df.join(ranks, df[key].eqNullSafe(ranks["_rkey"])).drop("_rkey")
