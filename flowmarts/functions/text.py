@@ -7,9 +7,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc_trim_lower(labels: pd.Series) -> pd.Series:
     return labels.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
 
@@ -22,9 +23,9 @@ def with_label_key(df: DataFrame, label_col: str = "segment", key_col: str = "se
     pandas UDF; the small label→key table is joined back (broadcast when small, decided
     by adaptive execution from its measured size).
     """
-    keys = (df.select(F.col(label_col).alias("_label")).where(F.col("_label").isNotNull()).distinct()
-              .select("_label", _nfc_trim_lower(F.col("_label")).alias(key_col)))
-    return (df.join(keys, df[label_col] == keys["_label"], "left").drop("_label"))
+    keys = (df.select(F.col(label_col).alias("_lbl_src")).where(F.col("_lbl_src").isNotNull()).distinct()
+              .select("_lbl_src", _nfc_trim_lower(F.col("_lbl_src")).alias(key_col)))
+    return (df.join(keys, df[label_col] == keys["_lbl_src"], "left").drop("_lbl_src"))
 
 
 def label_key_expr(label) -> Column:

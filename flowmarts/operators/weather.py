@@ -257,3 +257,20 @@ def nearest_point(sensors: DataFrame, points: DataFrame) -> DataFrame:
     best = F.array_min(dists)
     return j.select(*sensors.columns, best["grid_latitude"].alias("grid_latitude"),
                     best["grid_longitude"].alias("grid_longitude"), best["distance_km"].alias("distance_km"))
+
+
+def flow_by_band_at_nearest(readings: DataFrame, nearest: DataFrame, hours: DataFrame) -> DataFrame:
+    """Mean flow and count per rain band, each reading taking the weather of its sensor's
+    nearest grid point at its hour ('unknown' without a point, a match or a value).
+
+    Readings are reduced per (grid point, hour) before meeting the weather table."""
+    sensor_point = nearest.select(F.col("sensor_id").alias("_sid"), "grid_latitude", "grid_longitude")
+    r = readings.join(sensor_point, readings["sensor_id"] == sensor_point["_sid"], "left")
+    t = r.groupBy("grid_latitude", "grid_longitude", floor_hour("ts").alias("_hour")).agg(
+        F.sum("flow").alias("_s"), F.count(F.lit(1)).alias("_c"))
+    w = hours.select(F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), F.col("ts").alias("_wts"),
+                     "precipitation")
+    j = t.join(w, (t["grid_latitude"] == w["_lat"]) & (t["grid_longitude"] == w["_lon"])
+               & (t["_hour"] == w["_wts"]), "left")
+    return j.groupBy(rain_band("precipitation").alias("band")).agg(
+        (F.sum("_s") / F.sum("_c")).alias("avg_flow"), F.sum("_c").alias("n_readings"))

@@ -14,15 +14,21 @@ from pyspark.sql import functions as F
 from flowmarts import CITY_TZ
 from flowmarts.functions.temporal import local_time
 from flowmarts.functions.text import with_label_key
+from flowmarts.operators import approx as A
 from flowmarts.operators import marts as M
 from flowmarts.operators import periods as P
+from flowmarts.operators import quality as Q
+from flowmarts.operators import sensors as S
+from flowmarts.operators import series as T
 from flowmarts.operators import weather as W
 from flowmarts.operators.readings import filter_day as _filter_day
 from flowmarts.plans import inputs
+from flowmarts.plans import landing as L
 from flowmarts.plans import refresh
+from flowmarts.plans import upsert as U
 from flowmarts.schemas import SILVER_COLUMNS
 from flowmarts.session import work_dir
-from flowmarts.sources.readers import read_silver
+from flowmarts.sources.readers import read_bronze_json, read_calendar_json, read_silver
 from flowmarts.sources.sinks import write_named_mart
 
 TZ = CITY_TZ
@@ -273,3 +279,123 @@ def publish_gold_tables(spark: SparkSession, tables_dir: str, database: str = re
     refresh.bronze_to_silver(spark, inputs.bronze(spark, tables_dir), f"{root}/silver", TZ)
     marts = refresh.build_marts(read_silver(spark, f"{root}/silver"), cal, wx, TZ)
     return refresh.publish_gold_tables(spark, marts, database, f"{root}/{database}.db")
+
+
+# --- quality -------------------------------------------------------------------------
+
+def batch_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.batch_quality_report(inputs.bronze(spark, tables_dir), TZ)
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.late_arrival_report(inputs.bronze(spark, tables_dir), TZ)
+
+
+def duplicate_readings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.duplicate_readings_report(inputs.bronze(spark, tables_dir), TZ)
+
+
+def truncated_fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.truncated_fetch_report(inputs.responses(spark, tables_dir))
+
+
+def quarantine_bad_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate every record once (written to the shared folder), then route valid rows,
+    cleaned, to silver and invalid rows with their reasons to quarantine."""
+    root = work_dir(spark, "quarantine")
+    refresh.quarantine(spark, inputs.bronze(spark, tables_dir), root, TZ)
+    return spark.read.parquet(f"{root}/validated").select(
+        "batch_id", "fetched_at", "iu_ac", "t_1h", "q", "k", "reasons", "is_valid")
+
+
+# --- landing -------------------------------------------------------------------------
+
+def land_traffic_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the 200 responses as bronze batch folders; returns the landed records."""
+    bronze_dir = f"{work_dir(spark, 'bronze')}/raw"
+    L.land_traffic_responses(spark, inputs.responses(spark, tables_dir), bronze_dir, TZ)
+    return read_bronze_json(spark, bronze_dir).select(*L.BRONZE_ORDER)
+
+
+def land_holiday_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{work_dir(spark, 'calendar')}/vacances"
+    L.land_holiday_calendar(inputs.calendar(spark, tables_dir), path, "Zone C", 100)
+    return read_calendar_json(spark, path)
+
+
+def land_weather_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{work_dir(spark, 'weather')}/meteo"
+    L.land_weather_snapshot(inputs.forecasts(spark, tables_dir), path)
+    return L.read_weather_snapshot(spark, path)
+
+
+# --- approximate summaries -----------------------------------------------------------
+
+def approx_distinct_sensors_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_distinct_sensors_per_day(inputs.clean(spark, tables_dir), TZ)
+
+
+def approx_flow_quantiles_per_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_flow_quantiles(inputs.clean(spark, tables_dir))
+
+
+def approx_top_segments_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.heavy_hitters(inputs.clean(spark, tables_dir), "segment", 0.01)
+
+
+def sample_readings_by_segment(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    s = A.stratified_sample(inputs.clean(spark, tables_dir), "segment", 1000, seed)
+    return s.select("sensor_id", "segment", "ts", "flow", "occupancy", "state", "fraction")
+
+
+# --- sensors and series --------------------------------------------------------------
+
+def sensor_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.sensor_registry(inputs.clean(spark, tables_dir, TZ, lineage=True))
+
+
+def sensor_label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.sensor_label_history(inputs.clean(spark, tables_dir))
+
+
+def sensor_daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.sensor_daily_coverage(inputs.deduped(spark, tables_dir), TZ)
+
+
+def sensor_missing_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.sensor_missing_hours(inputs.deduped(spark, tables_dir))
+
+
+def stuck_sensor_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.stuck_sensor_runs(inputs.deduped(spark, tables_dir))
+
+
+def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.congestion_episodes(inputs.deduped(spark, tables_dir))
+
+
+def gap_fill_interpolation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.gap_fill_interpolation(inputs.deduped(spark, tables_dir))
+
+
+def nearest_weather_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.nearest_weather_location(inputs.bronze(spark, tables_dir), W.grid_points(inputs.forecasts(spark, tables_dir)))
+
+
+def flow_by_weather_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    nearest = nearest_weather_location(spark, tables_dir)
+    return W.flow_by_band_at_nearest(inputs.deduped(spark, tables_dir), nearest, inputs.latest_hours(spark, tables_dir, TZ))
+
+
+def sensor_corridors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    nodes = nearest_weather_location(spark, tables_dir).select("sensor_id", "lon", "lat")
+    labels = S.latest_labels(inputs.clean(spark, tables_dir, TZ, lineage=True))
+    return S.sensor_corridors(nodes, labels)
+
+
+def upsert_silver_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the landed batches, in fetched_at order and in two runs, into a keyed silver
+    table; returns the final table."""
+    root = work_dir(spark, "upsert")
+    clean = inputs.clean(spark, tables_dir, TZ, lineage=True)
+    return U.upsert_in_runs(spark, clean, root)

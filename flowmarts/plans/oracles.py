@@ -386,3 +386,106 @@ r AS (SELECT d.flow, pf.in_period, w.precipitation > 0 AS is_wet, d.day_of_week
 SELECT in_period, is_wet, is_weekend, CAST(grouping(in_period, is_wet, is_weekend) AS INTEGER) AS level,
        avg(flow) AS avg_flow, count(*) AS n_readings
 FROM r GROUP BY CUBE (in_period, is_wet, is_weekend)"""
+
+_KEY = "lower(trim(nfc_normalize({c})))"
+
+SENSOR_LABEL_HISTORY = f"""WITH {TYPED},
+r AS (SELECT sensor_id, ts, {_KEY.format(c='segment')} AS label FROM clean
+      WHERE sensor_id IS NOT NULL AND ts IS NOT NULL AND segment IS NOT NULL),
+p AS (SELECT *, lag(label) OVER (PARTITION BY sensor_id ORDER BY ts, label) AS prev FROM r),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR prev <> label THEN 1 ELSE 0 END)
+                OVER (PARTITION BY sensor_id ORDER BY ts, label ROWS UNBOUNDED PRECEDING) AS run FROM p),
+g AS (SELECT sensor_id, run, min(ts) AS valid_from, any_value(label) AS label, count(*) AS n_readings
+      FROM s GROUP BY sensor_id, run)
+SELECT a.sensor_id, {_utc('a.valid_from')} AS valid_from, a.label, {_utc('b.valid_from')} AS valid_to,
+       b.valid_from IS NULL AS is_current, a.n_readings
+FROM g a LEFT JOIN g b ON a.sensor_id = b.sensor_id AND b.run = a.run + 1"""
+
+SENSOR_MISSING_HOURS = f"""WITH {TYPED},
+h AS (SELECT DISTINCT sensor_id, {_floor_hour('ts')} AS hour FROM dedup),
+p AS (SELECT *, lag(hour) OVER (PARTITION BY sensor_id ORDER BY hour) AS prev FROM h)
+SELECT sensor_id, {_utc('prev + INTERVAL 1 HOUR')} AS gap_start, {_utc('hour - INTERVAL 1 HOUR')} AS gap_end,
+       CAST((epoch(hour) - epoch(prev)) / 3600 - 1 AS BIGINT) AS n_missing_hours
+FROM p WHERE prev IS NOT NULL AND epoch(hour) - epoch(prev) > 3600"""
+
+STUCK_SENSOR_RUNS = f"""WITH {TYPED},
+p AS (SELECT sensor_id, ts, flow, lag(ts) OVER w AS pts, lag(flow) OVER w AS pflow FROM dedup
+      WINDOW w AS (PARTITION BY sensor_id ORDER BY ts)),
+s AS (SELECT *, sum(CASE WHEN pts IS NOT NULL AND epoch(ts) - epoch(pts) = 3600 AND pflow = flow THEN 0 ELSE 1 END)
+                OVER (PARTITION BY sensor_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run FROM p)
+SELECT sensor_id, {_utc('min(ts)')} AS run_start, {_utc('max(ts)')} AS run_end, count(*) AS n_hours,
+       any_value(flow) AS flow
+FROM s GROUP BY sensor_id, run HAVING count(*) >= 4"""
+
+CONGESTION_EPISODES = f"""WITH {TYPED},
+c AS (SELECT sensor_id, ts, flow, occupancy, lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts) AS pts
+      FROM dedup WHERE state IN ('saturated', 'blocked')),
+s AS (SELECT *, sum(CASE WHEN pts IS NULL OR epoch(ts) - epoch(pts) > 3600 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY sensor_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run FROM c)
+SELECT sensor_id, {_utc('min(ts)')} AS episode_start, {_utc('max(ts)')} AS episode_end, count(*) AS n_readings,
+       avg(flow) AS avg_flow, max(occupancy) AS max_occupancy
+FROM s GROUP BY sensor_id, run"""
+
+GAP_FILL_INTERPOLATION = f"""WITH {TYPED},
+o AS (SELECT sensor_id, {_floor_hour('ts')} AS hour_ts, avg(flow) AS flow FROM dedup GROUP BY ALL),
+span AS (SELECT sensor_id, min(hour_ts) AS a, max(hour_ts) AS b FROM o GROUP BY sensor_id),
+grid AS (SELECT sensor_id, unnest(generate_series(a, b, INTERVAL 1 HOUR)) AS hour_ts FROM span),
+j AS (SELECT g.sensor_id, g.hour_ts, o.flow,
+             max(CASE WHEN o.flow IS NOT NULL OR o.hour_ts IS NOT NULL THEN g.hour_ts END)
+               OVER (PARTITION BY g.sensor_id ORDER BY g.hour_ts ROWS UNBOUNDED PRECEDING) AS prev_h,
+             min(CASE WHEN o.hour_ts IS NOT NULL THEN g.hour_ts END)
+               OVER (PARTITION BY g.sensor_id ORDER BY g.hour_ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_h
+      FROM grid g LEFT JOIN o ON o.sensor_id = g.sensor_id AND o.hour_ts = g.hour_ts),
+k AS (SELECT j.*, op.flow AS pf, onx.flow AS nf,
+             (epoch(next_h) - epoch(prev_h)) / 3600 - 1 AS gap
+      FROM j LEFT JOIN o op ON op.sensor_id = j.sensor_id AND op.hour_ts = j.prev_h
+             LEFT JOIN o onx ON onx.sensor_id = j.sensor_id AND onx.hour_ts = j.next_h)
+SELECT sensor_id, {_utc('hour_ts')} AS hour_ts,
+       CASE WHEN flow IS NOT NULL OR hour_ts = prev_h THEN flow
+            WHEN gap <= 6 THEN pf + (nf - pf) * ((epoch(hour_ts) - epoch(prev_h)) / 3600) / (gap + 1) END AS flow,
+       (hour_ts <> prev_h AND gap <= 6) AS is_filled
+FROM k"""
+
+SENSOR_DAILY_COVERAGE = f"""WITH {TYPED},
+g AS (SELECT sensor_id, CAST({_local('ts')} AS DATE) AS day, CAST(count(DISTINCT {_floor_hour('ts')}) AS INTEGER) AS hours_reported
+      FROM dedup GROUP BY ALL)
+SELECT sensor_id, day, hours_reported,
+       CAST((epoch(timezone('{TZ}', CAST(day + INTERVAL 1 DAY AS TIMESTAMP))) - epoch(timezone('{TZ}', CAST(day AS TIMESTAMP)))) / 3600 AS INTEGER) AS hours_in_day,
+       hours_reported / ((epoch(timezone('{TZ}', CAST(day + INTERVAL 1 DAY AS TIMESTAMP))) - epoch(timezone('{TZ}', CAST(day AS TIMESTAMP)))) / 3600) AS coverage
+FROM g"""
+
+BATCH_QUALITY_REPORT = f"""WITH {TYPED}
+SELECT batch_id, {_utc('min(fetched_at)')} AS fetched_at, count(*) AS n_rows,
+       count(*) FILTER (WHERE flow IS NULL) AS n_null_flow, count(*) FILTER (WHERE flow < 0) AS n_negative_flow,
+       count(*) FILTER (WHERE ts IS NULL) AS n_bad_time,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM road_readings r WHERE r.batch_id = t.batch_id)) AS n_repeated,
+       {_utc('min(ts)')} AS min_ts, {_utc('max(ts)')} AS max_ts
+FROM typed t GROUP BY batch_id"""
+
+LATE_ARRIVAL_REPORT = f"""WITH {TYPED},
+d AS (SELECT (epoch(fetched_at) - epoch(ts)) / 3600 AS delay FROM typed WHERE ts IS NOT NULL)
+SELECT CASE WHEN delay < 0 THEN 'early' WHEN delay <= 3 THEN 'on_time' WHEN delay <= 48 THEN 'late'
+            ELSE 'very_late' END AS bucket, count(*) AS n_rows, max(delay) AS max_delay_hours
+FROM d GROUP BY 1"""
+
+DUPLICATE_READINGS_REPORT = f"""WITH {TYPED}
+SELECT sensor_id, {_utc('ts')} AS ts, count(*) AS n_rows, count(DISTINCT batch_id) AS n_batches,
+       count(DISTINCT flow) AS n_flow_values, count(DISTINCT flow) > 1 AS conflicting
+FROM typed WHERE sensor_id IS NOT NULL AND ts IS NOT NULL GROUP BY sensor_id, ts HAVING count(*) > 1"""
+
+TRUNCATED_FETCH_REPORT = """SELECT request_day, count(*) AS n_fetches, count(*) FILTER (WHERE status_code <> 200) AS n_errors,
+       CAST(max(CASE WHEN status_code = 200 THEN len(results) END) AS INTEGER) AS max_records,
+       max(total_count) AS max_total_count,
+       coalesce(bool_or(status_code = 200 AND total_count > len(results)), false) AS truncated
+FROM traffic_responses GROUP BY request_day"""
+
+SENSOR_REGISTRY = f"""WITH {TYPED},
+c AS (SELECT * FROM clean WHERE sensor_id IS NOT NULL),
+lab AS (SELECT sensor_id, arg_min(segment, (ts IS NULL, -epoch_us(ts), -epoch_us(fetched_at), segment)) AS current_label
+        FROM c WHERE segment IS NOT NULL GROUP BY sensor_id),
+pos AS (SELECT sensor_id, arg_min(location, (ts IS NULL, -epoch_us(ts), -epoch_us(fetched_at), location.lon, location.lat)) AS p
+        FROM c WHERE location.lon IS NOT NULL AND location.lat IS NOT NULL GROUP BY sensor_id)
+SELECT c.sensor_id, {_utc('min(c.ts)')} AS first_ts, {_utc('max(c.ts)')} AS last_ts, count(*) AS n_readings,
+       any_value(lab.current_label) AS current_label, any_value(pos.p).lon AS lon, any_value(pos.p).lat AS lat,
+       count(DISTINCT {_KEY.format(c='c.segment')}) AS n_labels
+FROM c LEFT JOIN lab USING (sensor_id) LEFT JOIN pos USING (sensor_id) GROUP BY c.sensor_id"""

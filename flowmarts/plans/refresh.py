@@ -106,3 +106,16 @@ def silver_partitioned_by_day(silver: DataFrame, path: str, tz: str = CITY_TZ, d
     if days is not None:
         df = df.where(F.col("day").isin(list(days)))
     return overwrite_parquet(df, path, partition_by=["day"], dynamic=True)
+
+
+def quarantine(spark: SparkSession, bronze: DataFrame, root: str, tz: str = CITY_TZ) -> DataFrame:
+    """Validate every record once and save the result, then route from the saved table:
+    valid rows cleaned as silver, invalid rows with reasons to quarantine. Returns rows
+    per failed check."""
+    from flowmarts.operators.quality import reason_counts, validate_readings
+    from flowmarts.operators.readings import typed_readings
+    overwrite_parquet(validate_readings(bronze, tz), f"{root}/validated")
+    validated = spark.read.parquet(f"{root}/validated")
+    overwrite_parquet(typed_readings(validated.where("is_valid"), tz), f"{root}/silver")
+    overwrite_parquet(validated.where(~F.col("is_valid")), f"{root}/quarantine")
+    return reason_counts(validated)
