@@ -25,6 +25,9 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
                  .withColumn("_mid", F.monotonically_increasing_id()))
     ordered = ordered.select("*", F.shiftright("_mid", _LOCAL_BITS).alias("_pid"),
                              (F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)).alias("_local"))
+    # Range boundaries come from a sample, so the numbered rows are saved once (to the
+    # shared checkpoint folder) and both uses below read the same numbering.
+    ordered = ordered.checkpoint()
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))

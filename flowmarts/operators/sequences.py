@@ -57,3 +57,22 @@ def number_runs(df: DataFrame, key: str, order: list[str], start: str, bucket: C
     offs = per.select("_k", "_kb", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))
     j = local.join(offs, (local[key] == offs["_k"]) & (local["_b"] == offs["_kb"]), "left")
     return j.select(*df.columns, (F.col("_off") + F.col("_cum")).alias(name))
+
+
+def exclusive_prefix_max(df: DataFrame, order: list[str], value: str, bucket: Column,
+                         name: str = "prefix_max") -> DataFrame:
+    """Add ``name``: the greatest ``value`` over all rows strictly before each row in the
+    total order ``order`` (null for the first row).
+
+    ``bucket`` must be non-decreasing along ``order`` (e.g. the day of the leading time
+    column). A window per bucket gives the running maximum inside it and a window over
+    the small table of bucket maxima gives what precedes each bucket.
+    """
+    b = df.withColumn("_b", bucket)
+    w = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = b.withColumn("_in", F.max(value).over(w))
+    blocks = b.groupBy(F.col("_b").alias("_bb")).agg(F.max(value).alias("_bm"))
+    before = blocks.select("_bb", F.max("_bm").over(
+        Window.orderBy("_bb").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    j = local.join(before, local["_b"] == before["_bb"], "left")
+    return j.select(*df.columns, F.greatest("_in", "_carry").alias(name))

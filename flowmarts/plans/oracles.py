@@ -489,3 +489,40 @@ SELECT c.sensor_id, {_utc('min(c.ts)')} AS first_ts, {_utc('max(c.ts)')} AS last
        any_value(lab.current_label) AS current_label, any_value(pos.p).lon AS lon, any_value(pos.p).lat AS lat,
        count(DISTINCT {_KEY.format(c='c.segment')}) AS n_labels
 FROM c LEFT JOIN lab USING (sensor_id) LEFT JOIN pos USING (sensor_id) GROUP BY c.sensor_id"""
+
+STREAM_BATCH_COUNTS = f"""SELECT batch_id, {_utc('min(fetched_at)')} AS fetched_at, count(*) AS n_read, count(q) AS n_written
+FROM road_readings GROUP BY batch_id"""
+
+_BATCH_LIMITS = """lim AS (
+  SELECT batch_id, max(m) OVER (ORDER BY f, batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_before
+  FROM (SELECT batch_id, min(fetched_at) AS f, max(ts) AS m FROM rows GROUP BY batch_id))"""
+
+STREAM_WINDOWED_SEGMENT_FLOW = f"""WITH {TYPED},
+rows AS (SELECT * FROM clean WHERE ts IS NOT NULL),
+{_BATCH_LIMITS},
+kept AS (SELECT r.*, {_floor_hour('r.ts')} AS ws FROM rows r JOIN lim USING (batch_id)
+         WHERE lim.seen_before IS NULL OR {_floor_hour('r.ts')} + INTERVAL 1 HOUR > lim.seen_before - INTERVAL 48 HOURS)
+SELECT segment, {_utc('ws')} AS window_start, {_utc('ws + INTERVAL 1 HOUR')} AS window_end, avg(flow) AS avg_flow,
+       count(*) AS n_readings
+FROM kept GROUP BY segment, ws"""
+
+STREAM_DEDUPE_READINGS = f"""WITH {TYPED},
+rows AS (SELECT * FROM clean WHERE ts IS NOT NULL AND sensor_id IS NOT NULL),
+{_BATCH_LIMITS},
+bf AS (SELECT batch_id, min(fetched_at) AS f FROM rows GROUP BY batch_id),
+kept AS (SELECT r.*, bf.f FROM rows r JOIN lim USING (batch_id) JOIN bf USING (batch_id)
+         WHERE lim.seen_before IS NULL OR r.ts >= lim.seen_before - INTERVAL 48 HOURS),
+firsts AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id, ts ORDER BY f, batch_id) AS rn FROM kept) WHERE rn = 1)
+SELECT sensor_id, {_utc('ts')} AS ts, segment, flow, occupancy, state, location, hour_of_day, day_of_week, batch_id
+FROM firsts"""
+
+STREAM_CONGESTION_ALERTS = f"""WITH {TYPED},
+c AS (SELECT sensor_id, ts, lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts) AS pts
+      FROM dedup WHERE state IN ('saturated', 'blocked')),
+s AS (SELECT *, sum(CASE WHEN pts IS NULL OR epoch(ts) - epoch(pts) > 3600 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY sensor_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run FROM c),
+n AS (SELECT *, row_number() OVER (PARTITION BY sensor_id, run ORDER BY ts) AS pos FROM s)
+SELECT sensor_id, {_utc('min(ts)')} AS episode_start, {_utc('max(CASE WHEN pos = 3 THEN ts END)')} AS alert_ts,
+       {_utc('max(ts)')} AS episode_end, count(*) AS n_readings
+FROM n GROUP BY sensor_id, run HAVING count(*) >= 3"""
