@@ -64,7 +64,8 @@ typed2 AS (
 clean AS (SELECT * FROM typed2 WHERE flow IS NOT NULL),
 dedup AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY sensor_id, ts ORDER BY fetched_at DESC, flow DESC, batch_id ASC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY sensor_id, ts ORDER BY fetched_at DESC, flow DESC, batch_id ASC,
+                                  occupancy DESC NULLS LAST, state ASC NULLS LAST, segment ASC NULLS LAST, location.lon ASC NULLS LAST, location.lat ASC NULLS LAST) AS rn
     FROM clean WHERE sensor_id IS NOT NULL AND ts IS NOT NULL) WHERE rn = 1)"""
 
 PERIODS = f"""periods AS (
@@ -513,7 +514,7 @@ bf AS (SELECT batch_id, min(fetched_at) AS f FROM rows GROUP BY batch_id),
 kept AS (SELECT r.*, bf.f FROM rows r JOIN lim USING (batch_id) JOIN bf USING (batch_id)
          WHERE lim.seen_before IS NULL OR r.ts >= lim.seen_before - INTERVAL 48 HOURS),
 firsts AS (SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY sensor_id, ts ORDER BY f, batch_id) AS rn FROM kept) WHERE rn = 1)
+  SELECT *, row_number() OVER (PARTITION BY sensor_id, ts ORDER BY f, batch_id, occupancy DESC NULLS LAST, state ASC NULLS LAST, segment ASC NULLS LAST, location.lon ASC NULLS LAST, location.lat ASC NULLS LAST) AS rn FROM kept) WHERE rn = 1)
 SELECT sensor_id, {_utc('ts')} AS ts, segment, flow, occupancy, state, location, hour_of_day, day_of_week, batch_id
 FROM firsts"""
 
