@@ -16,9 +16,10 @@ LINEAGE = ["batch_id", "fetched_at"]
 # Final tie-break between rows that agree on the de-duplication keys but not elsewhere
 # (same batch, same flow): prefer a known occupancy, then the smallest text values, so
 # the kept row never depends on task scheduling.
-TIE_BREAK = [F.col("occupancy").desc_nulls_last(), F.col("state").asc_nulls_last(),
-             F.col("segment").asc_nulls_last(), F.col("location.lon").asc_nulls_last(),
-             F.col("location.lat").asc_nulls_last()]
+def tie_break() -> list:
+    return [F.col("occupancy").desc_nulls_last(), F.col("state").asc_nulls_last(),
+            F.col("segment").asc_nulls_last(), F.col("location.lon").asc_nulls_last(),
+            F.col("location.lat").asc_nulls_last()]
 
 
 def typed_readings(bronze: DataFrame, tz: str = CITY_TZ, lineage: bool = False,
@@ -83,7 +84,7 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     cannot be skewed by a busy sensor or road.
     """
     w = Window.partitionBy("sensor_id", "ts").orderBy(
-        F.col("fetched_at").desc(), F.col("flow").desc(), F.col("batch_id").asc(), *TIE_BREAK)
+        F.col("fetched_at").desc(), F.col("flow").desc(), F.col("batch_id").asc(), *tie_break())
     return (readings.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()
                            & F.col("flow").isNotNull())
             .withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
