@@ -12,6 +12,8 @@ from flowmarts.functions.temporal import day_of_week, hour_of_day, local_midnigh
 from flowmarts.schemas import SILVER_COLUMNS
 
 LINEAGE = ["batch_id", "fetched_at"]
+DEDUPED_COLUMNS = ["sensor_id", "ts", "segment", "flow", "occupancy", "state", "location", "hour_of_day",
+                   "day_of_week", *LINEAGE]
 
 # Final tie-break between rows that agree on the de-duplication keys but not elsewhere
 # (same batch, same flow): prefer a known occupancy, then the smallest text values, so
@@ -88,7 +90,7 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     return (readings.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()
                            & F.col("flow").isNotNull())
             .withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-            .select(*SILVER_COLUMNS, *LINEAGE))
+            .select(*DEDUPED_COLUMNS))
 
 
 def limit_records(df: DataFrame, n: int, order: list) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmarts.operators.readings import LINEAGE, dedupe_readings
+from flowmarts.operators.readings import DEDUPED_COLUMNS, LINEAGE, dedupe_readings
 from flowmarts.schemas import SILVER_COLUMNS
 
 
@@ -45,7 +45,7 @@ def merge_batches(spark: SparkSession, root: str, incoming: DataFrame) -> int:
     rows = incoming.select(*SILVER_COLUMNS, *LINEAGE)
     base = current(spark, root)
     if base is not None:
-        rows = base.select(*SILVER_COLUMNS, *LINEAGE).unionByName(rows)
+        rows = base.select(*DEDUPED_COLUMNS).unionByName(rows)
     dedupe_readings(rows).write.mode("overwrite").parquet(f"{root}/versions/v={new_v}")
     (incoming.select("batch_id", "fetched_at").groupBy("batch_id").agg(F.min("fetched_at").alias("fetched_at"))
      .withColumn("version", F.lit(new_v)).write.mode("append").parquet(f"{root}/ledger"))
