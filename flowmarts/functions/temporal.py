@@ -66,19 +66,29 @@ def local_time(ts, tz: str) -> Column:
     return F.convert_timezone(None, F.lit(tz), _col(ts))
 
 
+_HOUR_US = 3_600_000_000
+_DAY_US = 86_400_000_000
+
+
+def _local_micros(ts, tz: str) -> Column:
+    """Wall-clock time in ``tz`` as microseconds since 1970-01-01 00:00 (local). Uses
+    ``from_utc_timestamp``, whose result does not depend on the session zone."""
+    return F.unix_micros(F.from_utc_timestamp(_col(ts), tz))
+
+
 def hour_of_day(ts, tz: str) -> Column:
     """Local hour 0-23 in ``tz`` (null for null)."""
-    return F.hour(local_time(ts, tz))
+    return F.pmod(F.floor(_local_micros(ts, tz) / _HOUR_US), F.lit(24)).cast("int")
 
 
 def day_of_week(ts, tz: str) -> Column:
-    """Local weekday in ``tz``: 1 = Sunday ... 7 = Saturday."""
-    return F.dayofweek(local_time(ts, tz))
+    """Local weekday in ``tz``: 1 = Sunday ... 7 = Saturday (1970-01-01 was a Thursday)."""
+    return (F.pmod(F.floor(_local_micros(ts, tz) / _DAY_US) + 4, F.lit(7)) + 1).cast("int")
 
 
 def local_date(ts, tz: str) -> Column:
     """Local calendar date of an instant in ``tz``."""
-    return F.to_date(local_time(ts, tz))
+    return F.date_from_unix_date(F.floor(_local_micros(ts, tz) / _DAY_US).cast("int"))
 
 
 def local_midnight(day, tz: str) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from flowmarts import CITY_TZ
 from flowmarts.functions.temporal import day_of_week, hour_of_day, local_midnight, parse_instant
-from flowmarts.schemas import SILVER_COLUMNS
 
 LINEAGE = ["batch_id", "fetched_at"]
 DEDUPED_COLUMNS = ["sensor_id", "ts", "segment", "flow", "occupancy", "state", "location", "hour_of_day",

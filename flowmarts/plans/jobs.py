@@ -399,3 +399,15 @@ def upsert_silver_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "upsert")
     clean = inputs.clean(spark, tables_dir, TZ, lineage=True)
     return U.upsert_in_runs(spark, clean, root)
+
+
+# --- reports produced alongside other jobs --------------------------------------------
+
+def rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-200 traffic responses, which land nothing: when, status, error kind and text."""
+    return L.rejected_responses(inputs.responses(spark, tables_dir))
+
+
+def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records failing each validation check (a record may fail several)."""
+    return Q.reason_counts(Q.validate_readings(inputs.bronze(spark, tables_dir), TZ))
