@@ -73,10 +73,12 @@ def duck_rows(con, sql, columns):
 
 def diff(a, b, limit=5):
     """Human-readable difference of two sorted row lists (empty when equal)."""
-    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
-        return ""
     from collections import Counter
     ca, cb = Counter(a), Counter(b)
+    if ca == cb:
+        return ""
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
+        return ""
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
     return f"spark {len(a)} rows, sql {len(b)} rows\nonly spark: {only_a}\nonly sql: {only_b}"
