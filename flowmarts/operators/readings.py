@@ -88,7 +88,7 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
         F.col("fetched_at").desc(), F.col("flow").desc(), F.col("batch_id").asc(), *tie_break())
     return (readings.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()
                            & F.col("flow").isNotNull())
-            .withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+            .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
             .select(*DEDUPED_COLUMNS))
 
 
