@@ -251,10 +251,13 @@ def nearest_point(sensors: DataFrame, points: DataFrame) -> DataFrame:
     """
     grid = points.agg(F.collect_list(F.struct("grid_latitude", "grid_longitude")).alias("_grid"))
     j = sensors.join(F.broadcast(grid), F.lit(True))
-    dists = F.transform("_grid", lambda g: F.struct(
-        haversine_km(F.col("lat"), F.col("lon"), g["grid_latitude"], g["grid_longitude"]).alias("distance_km"),
-        g["grid_latitude"].alias("grid_latitude"), g["grid_longitude"].alias("grid_longitude")))
-    best = F.array_min(dists)
+
+    def candidate(g):
+        d = haversine_km(F.col("lat"), F.col("lon"), g["grid_latitude"], g["grid_longitude"])
+        # distances equal to a micrometre count as ties, which go to the smaller coordinates
+        return F.struct(F.round(d, 9).alias("_key"), g["grid_latitude"].alias("grid_latitude"),
+                        g["grid_longitude"].alias("grid_longitude"), d.alias("distance_km"))
+    best = F.array_min(F.transform("_grid", candidate))
     return j.select(*sensors.columns, best["grid_latitude"].alias("grid_latitude"),
                     best["grid_longitude"].alias("grid_longitude"), best["distance_km"].alias("distance_km"))
 

@@ -52,3 +52,80 @@ def test_global_ranks(spark):
     assert [rn[i] for i in order] == list(range(1, 301))
     dr = {x.i: x.r for x in global_dense_rank(df, "v", name="r").collect()}
     assert all(dr[i] == 17 - (i % 17) for i in range(300))
+
+
+def test_nearest_point_cells_matches_broadcast(spark):
+    # Made-up sensors and grid points spread over several scales, including the
+    # antimeridian, a pole region and an exact tie.
+    import math
+    import random
+
+    from flowmarts.operators.sensors import nearest_point_cells
+    from flowmarts.operators.weather import nearest_point
+    rnd = random.Random(9)
+    grid = [(rnd.uniform(48.5, 49.2), rnd.uniform(2.0, 2.7)) for _ in range(40)]
+    grid += [(10.0, 179.9), (-60.0, -120.0), (85.0, 10.0), (48.80, 2.30), (48.80, 2.40)]
+    sensors = [(f"s{i}", rnd.uniform(2.0, 2.7), rnd.uniform(48.5, 49.2)) for i in range(60)]
+    sensors += [("wrap", -179.95, 10.0), ("far", 100.0, -30.0), ("polar", 40.0, 87.0), ("tie", 2.35, 48.80)]
+    s = spark.createDataFrame(sensors, "sensor_id string, lon double, lat double")
+    g = spark.createDataFrame(grid, "grid_latitude double, grid_longitude double")
+    a = {r.sensor_id: (r.grid_latitude, r.grid_longitude) for r in nearest_point(s, g).collect()}
+    b = {r.sensor_id: (r.grid_latitude, r.grid_longitude) for r in nearest_point_cells(s, g, 0.05).collect()}
+    assert a == b
+
+    def hav(lat1, lon1, lat2, lon2):
+        p1, p2 = math.radians(lat1), math.radians(lat2)
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
+        return 2 * 6371.0088 * math.asin(min(1.0, math.sqrt(h)))
+    for sid, lon, lat in sensors:
+        want = min(grid, key=lambda q: (round(hav(lat, lon, q[0], q[1]), 9), q[0], q[1]))
+        assert a[sid] == want
+
+
+def test_corridors_match_union_find(spark):
+    # Made-up sensors: chains of nearby positions, shared labels and isolated ones.
+    import math
+    import random
+
+    from flowmarts.operators.sensors import sensor_corridors
+    rnd = random.Random(4)
+    nodes, labels = [], []
+    for i in range(80):
+        lat = 48.80 + rnd.choice([0.0, 0.01, 0.02]) + rnd.uniform(0, 0.004)
+        lon = 2.30 + rnd.choice([0.0, 0.015]) + rnd.uniform(0, 0.004)
+        nodes.append((f"{1000 + i}", lon, lat))
+        if rnd.random() < 0.3:
+            labels.append((f"{1000 + i}", rnd.choice(["rue_a", "bd_b", "quai_c"])))
+    n_df = spark.createDataFrame(nodes, "sensor_id string, lon double, lat double")
+    l_df = spark.createDataFrame(labels, "sensor_id string, label string")
+    got = {r.sensor_id: (r.corridor_id, r.corridor_size) for r in sensor_corridors(n_df, l_df).collect()}
+
+    def hav(a, b):
+        p1, p2 = math.radians(a[2]), math.radians(b[2])
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[1] - a[1]) / 2) ** 2
+        return 2 * 6371.0088 * math.asin(min(1.0, math.sqrt(h)))
+    parent = {n[0]: n[0] for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for i, a in enumerate(nodes):
+        for b in nodes[i + 1:]:
+            if hav(a, b) <= 0.150:
+                parent[find(a[0])] = find(b[0])
+    by_label = {}
+    for sid, lab in labels:
+        by_label.setdefault(lab, []).append(sid)
+    for members in by_label.values():
+        for other in members[1:]:
+            parent[find(other)] = find(members[0])
+    comps = {}
+    for n in nodes:
+        comps.setdefault(find(n[0]), []).append(n[0])
+    want = {}
+    for members in comps.values():
+        for m in members:
+            want[m] = (min(members), len(members))
+    assert got == want
