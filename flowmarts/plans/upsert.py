@@ -1,64 +1,65 @@
 """Keyed merge of landed batches into silver.
 
-The table is stored as successive versions under a root: each merge writes version
-``n+1`` = the latest row per (sensor_id, ts) of version ``n`` plus the incoming batches,
-using the same rule as de-duplication (greatest fetched_at, then greatest flow, then
-smallest batch_id), and appends the applied batch ids to a ledger. Re-applying a batch
-changes nothing, and the result does not depend on how batches are grouped into runs.
+The table is Parquet partitioned by the local day of ``ts``. A merge reads only the
+partitions of the days its batches touch (a semi-join on the partition column, which
+Spark prunes at run time), keeps the latest row per (sensor_id, ts) under the
+de-duplication rule (greatest fetched_at, then greatest flow, then smallest batch_id),
+stages the merged days in a fresh folder and replaces exactly those day partitions with a
+dynamic partition overwrite. Untouched days are neither read nor rewritten. The applied
+batch ids are appended to a ledger. Re-applying a batch changes nothing, and the result
+does not depend on how batches are grouped into runs.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmarts.operators.readings import DEDUPED_COLUMNS, LINEAGE, dedupe_readings
-from flowmarts.schemas import SILVER_COLUMNS
+from flowmarts import CITY_TZ
+from flowmarts.functions.temporal import local_date
+from flowmarts.operators.readings import DEDUPED_COLUMNS, dedupe_readings
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _exists(spark: SparkSession, path: str) -> bool:
+    """The table folder exists (it is created by the first merge's write)."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{root}/versions")
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest committed version of the table, or None before the first merge."""
-    v = _versions(spark, root)
-    return spark.read.parquet(f"{root}/versions/v={v[-1]}") if v else None
+    """The merged table, or None before the first merge."""
+    path = f"{root}/table"
+    return spark.read.parquet(path).select(*DEDUPED_COLUMNS) if _exists(spark, path) else None
 
 
-def merge_batches(spark: SparkSession, root: str, incoming: DataFrame) -> int:
-    """Merge clean readings with lineage (``batch_id``, ``fetched_at``) into the table.
-    Returns the new version number."""
-    v = _versions(spark, root)
-    new_v = (v[-1] + 1) if v else 0
-    rows = incoming.select(*SILVER_COLUMNS, *LINEAGE)
-    base = current(spark, root)
-    if base is not None:
-        rows = base.select(*DEDUPED_COLUMNS).unionByName(rows)
-    dedupe_readings(rows).write.mode("overwrite").parquet(f"{root}/versions/v={new_v}")
-    (incoming.select("batch_id", "fetched_at").groupBy("batch_id").agg(F.min("fetched_at").alias("fetched_at"))
-     .withColumn("version", F.lit(new_v)).write.mode("append").parquet(f"{root}/ledger"))
-    return new_v
+def merge_batches(spark: SparkSession, root: str, incoming: DataFrame, tz: str = CITY_TZ) -> None:
+    """Merge clean readings with lineage (``batch_id``, ``fetched_at``) into the table."""
+    table = f"{root}/table"
+    rows = incoming.select(*DEDUPED_COLUMNS).where(
+        F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("flow").isNotNull())
+    touched = rows.select(local_date("ts", tz).alias("day")).distinct()
+    if _exists(spark, table):
+        before = spark.read.parquet(table).join(touched, "day", "left_semi").select(*DEDUPED_COLUMNS)
+        rows = before.unionByName(rows)
+    merged = dedupe_readings(rows).withColumn("day", local_date("ts", tz))
+    stage = f"{root}/staging/{uuid.uuid4().hex[:12]}"
+    merged.write.mode("overwrite").partitionBy("day").parquet(stage)
+    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(table))
+    (incoming.groupBy("batch_id").agg(F.min("fetched_at").alias("fetched_at"))
+     .write.mode("append").parquet(f"{root}/ledger"))
 
 
-def upsert_in_runs(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
+def upsert_in_runs(spark: SparkSession, clean: DataFrame, root: str, tz: str = CITY_TZ) -> DataFrame:
     """Apply all batches in two runs split at the median landing time, then re-apply the
     second run (a no-op by construction); returns the final table."""
     cut = clean.select(F.percentile_approx(F.unix_micros("fetched_at"), 0.5).alias("c")).scalar()
     early = clean.where(F.unix_micros("fetched_at") <= cut)
     late = clean.where(F.unix_micros("fetched_at") > cut)
-    merge_batches(spark, root, early)
-    merge_batches(spark, root, late)
-    merge_batches(spark, root, late)
+    merge_batches(spark, root, early, tz)
+    merge_batches(spark, root, late, tz)
+    merge_batches(spark, root, late, tz)
     return current(spark, root)
