@@ -44,19 +44,26 @@ def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str], bu
     return j.select(*df.columns, *prev)
 
 
-def number_runs(df: DataFrame, key: str, order: list[str], start: str, bucket: Column,
+def number_runs(df: DataFrame, key: str, order: list[str], start: str | dict[str, str], bucket: Column,
                 name: str = "run_id") -> DataFrame:
-    """Add ``name``: the running count of rows with ``start`` true, per ``key`` in
-    ``order`` — the id of the run each row belongs to (rows before the first start get
-    0)."""
-    b = df.withColumn("_b", bucket).withColumn("_s", F.col(start).cast("long"))
+    """Add the running count of rows with a true flag, per ``key`` in ``order``: with
+    ``start`` a column name, as ``name`` (the id of the run each row belongs to; rows
+    before the first start get 0); with ``start`` a mapping ``{output: flag column}``,
+    one running count per entry, all in the same pass."""
+    starts = {name: start} if isinstance(start, str) else dict(start)
+    b = df.withColumn("_b", bucket)
+    for i, flag in enumerate(starts.values()):
+        b = b.withColumn(f"_s{i}", F.col(flag).cast("long"))
     w = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = b.withColumn("_cum", F.sum("_s").over(w))
-    per = b.groupBy(F.col(key).alias("_k"), F.col("_b").alias("_kb")).agg(F.sum("_s").alias("_n"))
+    local = b.select("*", *[F.sum(f"_s{i}").over(w).alias(f"_cum{i}") for i in range(len(starts))])
+    per = b.groupBy(F.col(key).alias("_k"), F.col("_b").alias("_kb")).agg(
+        *[F.sum(f"_s{i}").alias(f"_n{i}") for i in range(len(starts))])
     wb = Window.partitionBy("_k").orderBy("_kb").rowsBetween(Window.unboundedPreceding, -1)
-    offs = per.select("_k", "_kb", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))
+    offs = per.select("_k", "_kb", *[F.coalesce(F.sum(f"_n{i}").over(wb), F.lit(0)).alias(f"_off{i}")
+                                     for i in range(len(starts))])
     j = local.join(offs, (local[key] == offs["_k"]) & (local["_b"] == offs["_kb"]), "left")
-    return j.select(*df.columns, (F.col("_off") + F.col("_cum")).alias(name))
+    return j.select(*df.columns, *[(F.col(f"_off{i}") + F.col(f"_cum{i}")).alias(out)
+                                   for i, out in enumerate(starts)])
 
 
 def exclusive_prefix_max(df: DataFrame, order: list[str], value: str, bucket: Column,
