@@ -105,7 +105,7 @@ def silver_partitioned_by_day(silver: DataFrame, path: str, tz: str = CITY_TZ, d
     df = silver.withColumn("day", local_date("ts", tz))
     if days is not None:
         df = df.where(F.col("day").isin(list(days)))
-    return overwrite_parquet(df, path, partition_by=["day"], dynamic=True)
+    return overwrite_parquet(df, path, partition_by=["day"], dynamic=True, cluster_by=["sensor_id", "ts"])
 
 
 def quarantine(spark: SparkSession, bronze: DataFrame, root: str, tz: str = CITY_TZ) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from flowmarts import CITY_TZ
 from flowmarts.functions.temporal import local_date
 from flowmarts.operators.readings import DEDUPED_COLUMNS, dedupe_readings
+from flowmarts.sources.sinks import cluster_for_partitions
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -38,25 +39,29 @@ def current(spark: SparkSession, root: str) -> DataFrame | None:
 def merge_batches(spark: SparkSession, root: str, incoming: DataFrame, tz: str = CITY_TZ) -> None:
     """Merge clean readings with lineage (``batch_id``, ``fetched_at``) into the table."""
     table = f"{root}/table"
+    incoming = incoming.persist()
     rows = incoming.select(*DEDUPED_COLUMNS).where(
         F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("flow").isNotNull())
     touched = rows.select(local_date("ts", tz).alias("day")).distinct()
     if _exists(spark, table):
         before = spark.read.parquet(table).join(touched, "day", "left_semi").select(*DEDUPED_COLUMNS)
         rows = before.unionByName(rows)
-    merged = dedupe_readings(rows).withColumn("day", local_date("ts", tz))
+    merged = cluster_for_partitions(dedupe_readings(rows).withColumn("day", local_date("ts", tz)),
+                                    ["day"], ["sensor_id", "ts"])
     stage = f"{root}/staging/{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").partitionBy("day").parquet(stage)
     (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table))
     (incoming.groupBy("batch_id").agg(F.min("fetched_at").alias("fetched_at"))
      .write.mode("append").parquet(f"{root}/ledger"))
+    incoming.unpersist()
 
 
 def upsert_in_runs(spark: SparkSession, clean: DataFrame, root: str, tz: str = CITY_TZ) -> DataFrame:
     """Apply all batches in two runs split at the median landing time, then re-apply the
     second run (a no-op by construction); returns the final table."""
-    cut = clean.select(F.percentile_approx(F.unix_micros("fetched_at"), 0.5).alias("c")).scalar()
+    # one number: the landing time that splits the batches into two runs
+    cut = clean.select(F.percentile_approx(F.unix_micros("fetched_at"), 0.5)).first()[0]
     early = clean.where(F.unix_micros("fetched_at") <= cut)
     late = clean.where(F.unix_micros("fetched_at") > cut)
     merge_batches(spark, root, early, tz)

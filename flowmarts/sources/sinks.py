@@ -20,13 +20,24 @@ def write_observed(df: DataFrame, write: Callable[[DataFrame], None], name: str
     return int(obs.get["n_rows"])
 
 
+def cluster_for_partitions(df: DataFrame, partition_by: list[str], cluster_by: list[str]) -> DataFrame:
+    """Range-partition rows on the partition columns then ``cluster_by`` before a
+    partitioned write: each task writes a contiguous run of partition values (few files
+    per partition) while a large partition is still split across tasks."""
+    return df.repartitionByRange(*partition_by, *cluster_by)
+
+
 def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                      dynamic: bool = False) -> int:
+                      dynamic: bool = False, cluster_by: list[str] | None = None) -> int:
     """Replace the Parquet table at ``path`` and return the rows written.
 
     With ``dynamic=True`` only the partitions present in ``df`` are replaced (dynamic
-    partition overwrite); the others stay.
+    partition overwrite); the others stay. ``cluster_by`` lays rows out per
+    :func:`cluster_for_partitions`.
     """
+    if partition_by and cluster_by:
+        df = cluster_for_partitions(df, partition_by, cluster_by)
+
     def write(d: DataFrame) -> None:
         w = d.write.mode("overwrite")
         if dynamic:
