@@ -11,16 +11,17 @@ from flowmarts.operators import weather as W
 from flowmarts.sources.readers import read_table
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Redistribute a scan that yields fewer splits than half the cluster's parallelism
     (a small table in one or two Parquet row groups), so per-row parsing uses every core.
-    Wide inputs — many files or row groups — pass through untouched, with no shuffle."""
+    Rows are hashed on ``keys`` (deterministic, no pre-sort as round-robin needs). Wide
+    inputs — many files or row groups — pass through untouched, with no shuffle."""
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < max(2, target // 2) else df
+    return df.repartition(target, *keys) if df.rdd.getNumPartitions() < max(2, target // 2) else df
 
 
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "road_readings"))
+    return spread(read_table(spark, tables_dir, "road_readings"), ["batch_id", "iu_ac"])
 
 
 def clean(spark: SparkSession, tables_dir: str, tz: str = CITY_TZ, lineage: bool = False) -> DataFrame:
