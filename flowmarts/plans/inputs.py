@@ -21,7 +21,8 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "road_readings"), ["batch_id", "iu_ac"])
+    # hashed on the flow, which every readings job reads anyway, so no column is added to the scan
+    return spread(read_table(spark, tables_dir, "road_readings"), ["q"])
 
 
 def clean(spark: SparkSession, tables_dir: str, tz: str = CITY_TZ, lineage: bool = False) -> DataFrame:
