@@ -527,3 +527,51 @@ n AS (SELECT *, row_number() OVER (PARTITION BY sensor_id, run ORDER BY ts) AS p
 SELECT sensor_id, {_utc('min(ts)')} AS episode_start, {_utc('max(CASE WHEN pos = 3 THEN ts END)')} AS alert_ts,
        {_utc('max(ts)')} AS episode_end, count(*) AS n_readings
 FROM n GROUP BY sensor_id, run HAVING count(*) >= 3"""
+
+HOURLY_PROFILE_NORMALIZED = f"""WITH {TYPED}
+SELECT {_KEY.format(c='segment')} AS segment_key, hour_of_day, avg(flow) AS avg_flow, avg(occupancy) AS avg_occupancy,
+       count(*) AS n_readings
+FROM clean GROUP BY 1, 2"""
+
+QUARANTINE_BAD_READINGS = f"""WITH {TYPED},
+v AS (
+  SELECT r.batch_id, r.fetched_at, r.iu_ac, r.t_1h, r.q, r.k, list_sort(list_filter([
+    CASE WHEN r.iu_ac IS NULL OR trim(r.iu_ac) = '' THEN 'missing_sensor' END,
+    CASE WHEN {_instant('r.t_1h')} IS NULL THEN 'bad_time' END,
+    CASE WHEN r.q IS NULL THEN 'missing_flow' END,
+    CASE WHEN r.q < 0 THEN 'negative_flow' END,
+    CASE WHEN r.k IS NOT NULL AND (r.k < 0 OR r.k > 100) THEN 'occupancy_range' END,
+    CASE WHEN r.geo_point_2d IS NULL OR r.geo_point_2d.lon IS NULL OR r.geo_point_2d.lat IS NULL
+         THEN 'missing_location' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM road_readings r)
+SELECT batch_id, {_utc('fetched_at')} AS fetched_at, iu_ac, t_1h, q, k, reasons, len(reasons) = 0 AS is_valid FROM v"""
+
+NEAREST_WEATHER_LOCATION = """WITH pos AS (
+  SELECT iu_ac AS sensor_id,
+         arg_min(geo_point_2d, (-epoch_us(fetched_at), geo_point_2d.lon, geo_point_2d.lat)) AS p
+  FROM road_readings
+  WHERE iu_ac IS NOT NULL AND geo_point_2d.lon IS NOT NULL AND geo_point_2d.lat IS NOT NULL
+  GROUP BY iu_ac),
+grid AS (SELECT DISTINCT latitude AS glat, longitude AS glon FROM weather_forecasts
+         WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+d AS (
+  SELECT sensor_id, p.lon AS lon, p.lat AS lat, glat, glon,
+         2 * 6371.0088 * asin(least(1.0, sqrt(pow(sin((radians(glat) - radians(p.lat)) / 2), 2)
+           + cos(radians(p.lat)) * cos(radians(glat)) * pow(sin((radians(glon) - radians(p.lon)) / 2), 2)))) AS dist
+  FROM pos, grid)
+SELECT sensor_id, lon, lat, arg_min(glat, (round(dist, 9), glat, glon)) AS grid_latitude,
+       arg_min(glon, (round(dist, 9), glat, glon)) AS grid_longitude, min(dist) AS distance_km
+FROM d GROUP BY sensor_id, lon, lat"""
+
+SILVER_PARTITIONED_BY_DAY = f"WITH {TYPED}\nSELECT {SILVER_COLS}, CAST({_local('ts')} AS DATE) AS day FROM clean"
+
+LAND_HOLIDAY_CALENDAR = """SELECT description, population, start_date, end_date, location, zones, annee_scolaire
+FROM holiday_calendar WHERE lower(trim(zones)) = 'zone c'
+ORDER BY start_date NULLS LAST, end_date NULLS LAST, location NULLS LAST, description NULLS LAST,
+         population NULLS LAST, zones NULLS LAST, annee_scolaire NULLS LAST
+LIMIT 100"""
+
+LAND_TRAFFIC_RESPONSES = f"""SELECT 'traffic_' || strftime({_local('fetched_at')}, '%Y%m%d_%H%M%S') AS batch_id,
+       {_utc('fetched_at')} AS fetched_at, r.iu_ac, r.libelle, r.t_1h, r.q, r.k, r.etat_trafic, r.etat_barre,
+       r.geo_point_2d
+FROM (SELECT fetched_at, unnest(results) AS r FROM traffic_responses WHERE status_code = 200)"""
