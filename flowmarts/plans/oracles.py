@@ -575,3 +575,28 @@ LAND_TRAFFIC_RESPONSES = f"""SELECT 'traffic_' || strftime({_local('fetched_at')
        {_utc('fetched_at')} AS fetched_at, r.iu_ac, r.libelle, r.t_1h, r.q, r.k, r.etat_trafic, r.etat_barre,
        r.geo_point_2d
 FROM (SELECT fetched_at, unnest(results) AS r FROM traffic_responses WHERE status_code = 200)"""
+
+FLOW_BY_WEATHER_NEAREST = f"""WITH {TYPED},
+{WEATHER_HOURLY},
+near AS (SELECT * FROM ({NEAREST_WEATHER_LOCATION}))
+SELECT {_BAND.replace(' p ', ' w.precipitation ')} AS band, avg(d.flow) AS avg_flow, count(*) AS n_readings
+FROM dedup d LEFT JOIN near n ON n.sensor_id = d.sensor_id
+LEFT JOIN latest w ON w.latitude = n.grid_latitude AND w.longitude = n.grid_longitude AND w.ts = {_floor_hour('d.ts')}
+GROUP BY 1"""
+
+
+def _count(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+_MART_COUNTS = f"""SELECT 'debit_horaire' AS mart, {_count(HOURLY_PROFILE)} AS n_rows
+UNION ALL SELECT 'top_troncons', {_count(SEGMENT_RANKING)}
+UNION ALL SELECT 'trafic_vacances', {_count(FLOW_BY_HOLIDAY)}
+UNION ALL SELECT 'trafic_meteo', {_count(FLOW_BY_WEATHER)}"""
+
+SILVER_TO_GOLD = _MART_COUNTS
+
+RUN_ALL_STAGES = f"""SELECT 'silver' AS dataset, {_count(BRONZE_TO_SILVER)} AS n_rows
+UNION ALL SELECT mart, n_rows FROM ({_MART_COUNTS})"""
+
+PUBLISH_GOLD_TABLES = f"""SELECT 'trafic_routier.gold_' || mart AS table_name, n_rows FROM ({_MART_COUNTS})"""
