@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,3 +49,20 @@ def free_name(df: DataFrame, stem: str) -> str:
     while name.lower() in taken:
         name = f"{stem}_{uuid.uuid4().hex[:8]}"
     return name
+
+
+def overlap_test(spans: Iterable[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A test whether a span (end exclusive) overlaps any of ``spans``, in logarithmic time."""
+    merged: list[list[int]] = []
+    for start, end in sorted(spans):
+        if merged and start < merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    ends = [end for _, end in merged]
+
+    def overlaps(start: int, end: int) -> bool:
+        i = bisect_left(ends, start + 1)
+        return i < len(merged) and merged[i][0] < end
+
+    return overlaps

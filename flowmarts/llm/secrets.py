@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowmarts.llm.common import use_shared_folder
+from flowmarts.llm.common import overlap_test, use_shared_folder
 
 #: Parts of one credential start at most this many characters apart.
 SCOPE = 300
@@ -49,10 +49,10 @@ def text_parts(text: str | None) -> list[dict]:
                 add("access", "identifier", *m.span())
     for m in _HEX.finditer(text):
         add("hex", "secret", *m.span())
-    strong = list(found)
+    is_strong = overlap_test((x["start"], x["end"]) for x in found)
 
     def add_weak(kind: str, role: str, start: int, end: int) -> None:
-        if not any(start < x["end"] and x["start"] < end for x in strong):
+        if not is_strong(start, end):
             add(kind, role, start, end)
 
     endpoints = [m.span() for m in _ENDPOINT.finditer(text)] if "://" in text or ":" in text or "=" in text else []
@@ -61,8 +61,9 @@ def text_parts(text: str | None) -> list[dict]:
     if ":" in text or "=" in text:
         for m in _IDENTIFIER.finditer(text):
             add_weak("linked_identifier", "identifier", *m.span(1))
+    in_endpoint = overlap_test(endpoints)
     for m in _TOKEN.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b in endpoints):
+        if not in_endpoint(*m.span()):
             add_weak("linked_secret", "secret", *m.span())
     return found
 
