@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowmarts.llm.common import free_name, use_shared_folder, words_of
+from flowmarts.llm.common import free_name, saved, use_shared_folder, words_of
 
 #: Words of one repeated passage.
 WINDOW = 8
@@ -118,13 +118,16 @@ def fit_rules(votes: DataFrame, rules: tuple[Rule, ...] = RULES) -> list[float]:
     names = [f"v{i}" for i in range(len(rules))]
     patterns = votes.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).checkpoint()
     good = F.when(F.least(*names) < 0, 0.05).otherwise(0.95)
-    weights: list[float] = []
+    weights = [0.0] * len(names)
     for _ in range(ROUNDS):
         right = [F.sum(F.col("n") * F.when(F.col(v) > 0, good).when(F.col(v) < 0, 1 - good)) for v in names]
         cast = [F.sum(F.when(F.col(v) != 0, F.col("n"))) for v in names]
         row = [x or 0 for x in patterns.agg(*right, *cast).first()]
         # Made-up votes, nine right and one wrong for each rule, keep the odds finite.
-        weights = [math.log((r + 9) / (c - r + 1)) for r, c in zip(row[:len(names)], row[len(names):], strict=True)]
+        before, weights = weights, [
+            math.log((r + 9) / (c - r + 1)) for r, c in zip(row[:len(names)], row[len(names):], strict=True)]
+        if max(abs(a - b) for a, b in zip(before, weights, strict=True)) < 0.01:
+            break
         good = probability([F.col(v) for v in names], weights)
     return weights
 
@@ -163,5 +166,5 @@ def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     use_shared_folder(docs.sparkSession)
     signals = free_name(docs, "signals")
     packed = with_signals(docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text")), out=signals)
-    judged = judge(packed.select("row", signals), signals)
+    judged = judge(saved(packed.select("row", signals), "signals"), signals)
     return judged.where("kept").select("row.*")
