@@ -185,7 +185,7 @@ def near_duplicate_groups(fingerprints: DataFrame, id_col: str = "doc_id", code_
     """
     use_shared_folder(fingerprints.sparkSession)
     first = fingerprints.groupBy(F.col(code_col).alias("code")).agg(F.min(id_col).alias("first_id")).checkpoint()
-    linked = connected_components(near_code_links(first.select("code"), max_bits))
+    linked = connected_components(near_code_links(first.select("code"), max_bits).checkpoint())
     grouped = first.join(linked.withColumnRenamed("node", "code"), "code", "left").select(
         "code", "first_id", F.coalesce("comp", "code").alias("comp"))
     least = grouped.groupBy("comp").agg(F.min("first_id").alias("component_id"))
