@@ -1,31 +1,22 @@
 """Hourly flow forecast from calendar, holiday and weather features.
 
-The model is a hierarchy of trimmed group means learned on the training period:
-(segment, weekday, hour), then (segment, hour), segment, and the overall value. Each
-mean leaves out readings above three times the group median (plus a small margin), which
-removes the occasional corrupt tenfold count that drags a plain mean. Splitting further
-by holiday or wet hour was measured and did not lower the absolute error on held-out
-months, so those features are not used. The fitted tables are saved as Parquet and
-applied with equi-joins.
+The base of a forecast is the median flow of the same segment, weekday and hour in the training
+period (or of a wider group where there is none): medians are not dragged by corrupt counts, so
+no reading has to be left out. A factor per hour, holiday flag and wet flag, the median ratio of
+flow to base over all segments, adds what the holiday and the rain change. The fitted tables are
+saved as Parquet and applied with equi-joins.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LEVELS = [
-    ["segment", "day_of_week", "hour_of_day"],
-    ["segment", "hour_of_day"],
-    ["segment"],
-]
-MIN_ROWS = 3
-TRIM_FACTOR = 3.0
-TRIM_MARGIN = 50.0
-
-
-def _median(c: str):
-    return F.percentile_approx(c, 0.5, 10_000)
+LEVELS = [["segment", "day_of_week", "hour_of_day"], ["segment", "hour_of_day"], ["segment"], []]
+FACTOR_KEYS = ["hour_of_day", "in_period", "is_wet"]
 
 
 def features(rows: DataFrame) -> DataFrame:
@@ -33,38 +24,36 @@ def features(rows: DataFrame) -> DataFrame:
         "in_period", F.coalesce(F.col("in_period"), F.lit(False)))
 
 
+def _with_value(rows: DataFrame, table: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``rows`` with the learned ``value`` of their group (null keys match)."""
+    learned = table.select(*(F.col(k).alias(f"_{k}") for k in keys), value)
+    same = reduce(and_, (rows[k].eqNullSafe(learned[f"_{k}"]) for k in keys), F.lit(True))
+    return rows.join(learned, same, "left").drop(*(f"_{k}" for k in keys))
+
+
+def _with_base(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    for i, keys in enumerate(LEVELS):
+        rows = _with_value(rows, spark.read.parquet(f"{path}/level={i}"), keys, f"m{i}")
+    names = [f"m{i}" for i in range(len(LEVELS))]
+    return rows.withColumn("_base", F.coalesce(*names)).drop(*names)
+
+
 def fit(train: DataFrame, path: str, target: str = "flow") -> None:
-    """Learn and save the trimmed-mean tables under ``path``."""
-    t = features(train)
+    """Learn and save the medians and factors under ``path``."""
+    rows = features(train)
     for i, keys in enumerate(LEVELS):
-        med = t.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(_median(target).alias("_med"))
-        cond = None
-        for k in keys:
-            c = t[k].eqNullSafe(med[f"_k_{k}"])
-            cond = c if cond is None else cond & c
-        kept = t.join(med, cond).where(F.col(target) <= TRIM_FACTOR * F.col("_med") + TRIM_MARGIN)
-        (kept.groupBy(*keys).agg(F.avg(target).alias(f"m{i}"), F.count(F.lit(1)).alias(f"n{i}"))
-         .where(F.col(f"n{i}") >= MIN_ROWS).write.mode("overwrite").parquet(f"{path}/level={i}"))
-    med_all = t.agg(_median(target).alias("_med"))
-    (t.join(F.broadcast(med_all), F.lit(True)).where(F.col(target) <= TRIM_FACTOR * F.col("_med") + TRIM_MARGIN)
-     .agg(F.avg(target).alias("m_all")).write.mode("overwrite").parquet(f"{path}/overall"))
+        rows.groupBy(*keys).agg(F.percentile_approx(target, 0.5, 10_000).alias(f"m{i}")).write.mode(
+            "overwrite").parquet(f"{path}/level={i}")
+    ratio = F.col(target) / F.when(F.col("_base") > 0, F.col("_base"))
+    _with_base(train.sparkSession, path, rows).groupBy(*FACTOR_KEYS).agg(
+        F.percentile_approx(ratio, 0.5, 10_000).alias("factor")).write.mode("overwrite").parquet(f"{path}/factors")
 
 
 def predict(spark: SparkSession, path: str, rows: DataFrame, name: str = "predicted_flow") -> DataFrame:
-    """Most specific learned value available for each row."""
-    out = features(rows)
-    for i, keys in enumerate(LEVELS):
-        table = spark.read.parquet(f"{path}/level={i}")
-        renamed = table.select(*[F.col(k).alias(f"_{i}_{k}") for k in keys], f"m{i}")
-        cond = None
-        for k in keys:
-            c = out[k].eqNullSafe(renamed[f"_{i}_{k}"])
-            cond = c if cond is None else cond & c
-        out = out.join(renamed, cond, "left").drop(*[f"_{i}_{k}" for k in keys])
-    overall = spark.read.parquet(f"{path}/overall")
-    out = out.join(F.broadcast(overall), F.lit(True), "left")
-    pred = F.coalesce(*[F.col(f"m{i}") for i in range(len(LEVELS))], F.col("m_all"))
-    return out.withColumn(name, pred.cast("double")).drop(*[f"m{i}" for i in range(len(LEVELS))], "m_all")
+    """Base of the most specific group known, times the factor of hour, holiday and rain."""
+    based = _with_base(spark, path, features(rows))
+    out = _with_value(based, spark.read.parquet(f"{path}/factors"), FACTOR_KEYS, "factor")
+    return out.withColumn(name, F.col("_base") * F.coalesce("factor", F.lit(1.0))).drop("_base", "factor")
 
 
 def baseline(train: DataFrame, test: DataFrame, target: str = "flow") -> DataFrame:

@@ -3,10 +3,7 @@ stratified samples."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmarts import CITY_TZ
@@ -31,58 +28,28 @@ def approx_flow_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFr
                       F.col("_q")[2].alias("p99"))
 
 
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary with ``k`` counters over the first column.
-
-    Batches are merged as mergeable summaries: add counts, then subtract the (k+1)-th
-    largest and drop what is not positive. Each estimate undercounts by at most N/(k+1)
-    of the partition's N rows. A null label is kept as its own item. The partition's row
-    count is emitted under ``is_total``.
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        total = 0
-        for b in batches:
-            col = b.iloc[:, 0].astype(object).where(b.iloc[:, 0].notna(), None)
-            total += len(col)
-            vc = col.value_counts(dropna=False)
-            for item, c in vc.items():
-                key = None if (item is None or (isinstance(item, float) and pd.isna(item))) else item
-                counts[key] = counts.get(key, 0) + int(c)
-            if len(counts) > k:
-                cut = sorted(counts.values(), reverse=True)[k]
-                counts = {i: c - cut for i, c in counts.items() if c - cut > 0}
-        rows = [(i, c, False) for i, c in counts.items()] + [(None, total, True)]
-        yield pd.DataFrame(rows, columns=["item", "count", "is_total"])
-    return run
-
-
-def heavy_hitters(readings: DataFrame, col: str = "segment", support: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Items holding at least ``support`` of all rows, found in one pass with bounded memory.
-
-    Each partition keeps a Misra-Gries summary of ``counters`` counters; summaries are
-    added up by item. Estimates undercount by at most N/(counters+1), so items are
-    reported when their estimate reaches ``support`` minus that error bound —
-    every item at ``support`` appears and none below ``0.9 * support`` for the default
-    settings. ``approx_count`` is the merged estimate; ``share`` divides it by the exact
-    row count N.
-    """
-    summaries = readings.select(F.col(col).cast("string").alias("item")).mapInPandas(
-        _misra_gries(counters), "item string, count long, is_total boolean")
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
-    n = merged.where("is_total").select(F.sum("count")).scalar()
-    threshold = (F.lit(support) - F.lit(1.0 / (counters + 1))) * n
-    items = merged.where(~F.col("is_total"))
-    return items.where(F.col("count") >= threshold).select(
-        F.col("item").alias(col), F.col("count").alias("approx_count"), (F.col("count") / n).alias("share"))
+def heavy_hitters(readings: DataFrame, col: str = "segment", support: float = 0.01, counters: int = 10_000) -> DataFrame:
+    """Items holding at least ``support`` of all rows, found in one pass with bounded memory by
+    Spark's frequent-items sketch of at most ``counters`` counters. A null item counts as one.
+    ``share`` divides the estimated count by the exact number of rows."""
+    item = F.coalesce(F.concat(F.lit("="), F.col(col).cast("string")), F.lit("-"))
+    top = readings.select(item.alias("item")).agg(
+        F.expr(f"approx_top_k(item, {int(1 / support) + 1}, {counters})").alias("top"), F.count(F.lit(1)).alias("n"))
+    rows = top.select("n", F.inline("top"))
+    name = F.when(F.col("item") != "-", F.substr("item", F.lit(2)))
+    return rows.where(F.col("count") >= support * F.col("n")).select(
+        name.alias(col), F.col("count").alias("approx_count"), (F.col("count") / F.col("n")).alias("share"))
 
 
 def stratified_sample(readings: DataFrame, stratum: str = "segment", per_stratum: int = 1000,
                       seed: int = 42) -> DataFrame:
     """Keep each row independently with probability min(1, per_stratum / n) where n is its
-    stratum's size (a null stratum is one stratum). The stratum sizes are a small table
-    joined back; the same seed and input give the same rows."""
+    stratum's size (a null stratum is one stratum). The choice is a hash of the seed, the row's
+    values and its number among equal rows, so it does not depend on how the table is stored."""
     sizes = readings.groupBy(F.col(stratum).alias("_st")).agg(F.count(F.lit(1)).alias("_n"))
-    j = readings.join(sizes, readings[stratum].eqNullSafe(sizes["_st"]))
+    copies = readings.withColumn("_h", F.xxhash64(F.lit(seed), *readings.columns))
+    copies = copies.withColumn("_copy", F.row_number().over(Window.partitionBy("_h").orderBy("_h")))
+    j = copies.join(sizes, copies[stratum].eqNullSafe(sizes["_st"]))
     frac = F.least(F.lit(1.0), F.lit(float(per_stratum)) / F.col("_n"))
-    return j.withColumn("fraction", frac).where(F.rand(seed) < F.col("fraction")).drop("_st", "_n")
+    draw = F.pmod(F.xxhash64("_h", "_copy"), F.lit(2**52)) / F.lit(float(2**52))
+    return j.withColumn("fraction", frac).where(draw < F.col("fraction")).drop("_st", "_n", "_h", "_copy")

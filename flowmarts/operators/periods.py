@@ -132,6 +132,11 @@ def instant_flags(readings: DataFrame, periods: DataFrame,
             .select("ts", F.coalesce("_hit", F.lit(False)).alias("in_period")))
 
 
+def in_interval(ts: str, starts_at: str, ends_at: str) -> F.Column:
+    """``starts_at <= ts <= ends_at``: null when undecided, false as soon as one bound says so."""
+    return F.col(ts).between(F.col(starts_at), F.col(ends_at))
+
+
 def with_in_period(readings: DataFrame, periods: DataFrame,
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Readings plus ``in_period`` (each reading counted once; null for a null time). The
@@ -177,3 +182,12 @@ def holiday_hourly_profile(flagged: DataFrame) -> DataFrame:
     return (flagged.where(F.col("ts").isNotNull()).groupBy("segment", "in_period", "hour_of_day")
             .agg(F.avg("flow").alias("avg_flow"), F.avg("occupancy").alias("avg_occupancy"),
                  F.count(F.lit(1)).alias("n_readings")))
+
+
+def segment_holiday_weekday_profile(flagged: DataFrame, tz: str = CITY_TZ) -> DataFrame:
+    """Hourly profile per segment split by school holiday and by weekend, with the number of
+    local days behind each value: the table for sizing traffic plans."""
+    weekend = F.col("day_of_week").isin(1, 7)
+    return flagged.groupBy("segment", "in_period", F.coalesce(weekend, F.lit(False)).alias("is_weekend"), "hour_of_day").agg(
+        F.avg("flow").alias("avg_flow"), F.avg("occupancy").alias("avg_occupancy"),
+        F.count(F.lit(1)).alias("n_readings"), F.countDistinct(local_date("ts", tz)).alias("n_days"))

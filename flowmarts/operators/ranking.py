@@ -39,7 +39,9 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
 
 def global_dense_rank(df: DataFrame, key: str, descending: bool = True, name: str = "rank") -> DataFrame:
     """Dense rank of ``key`` over the whole table: equal keys share a rank and the next
-    distinct key gets the next integer. Null keys are ranked last."""
+    distinct key gets the next integer. Null keys are ranked last. The table is saved first:
+    computed twice, a mean of fractional values could differ in its last digit and find no rank."""
+    df = df.checkpoint()
     order = [F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_last()]
     ranks = global_row_number(df.select(key).distinct(), order, name).withColumnRenamed(key, "_rkey")
     return df.join(ranks, df[key].eqNullSafe(ranks["_rkey"])).drop("_rkey")

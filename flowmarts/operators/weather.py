@@ -277,3 +277,23 @@ def flow_by_band_at_nearest(readings: DataFrame, nearest: DataFrame, hours: Data
                & (t["_hour"] == w["_wts"]), "left")
     return j.groupBy(rain_band("precipitation").alias("band")).agg(
         (F.sum("_s") / F.sum("_c")).alias("avg_flow"), F.sum("_c").alias("n_readings"))
+
+
+def flow_by_asof_band(readings: DataFrame, point_hourly: DataFrame, city_hours: DataFrame) -> DataFrame:
+    """Mean flow per rain band of the forecast known at reading time, beside the means per band
+    of the freshest forecast over the same readings: their gap is the forecast's bias in the
+    weather effect. Readings without a known forecast form the band ``unknown`` and are left
+    out of the freshest means."""
+    known = flow_with_asof_forecast(readings, point_hourly).groupBy("ts", rain_band("precipitation").alias("known")).agg(
+        F.sum("flow").alias("s"), F.count(F.lit(1)).alias("c"))
+    fresh = city_hours.select(F.col("ts").alias("_wts"), F.col("precipitation").alias("_p"))
+    both = known.join(fresh, floor_hour("ts") == F.col("_wts"), "left").select("known", rain_band("_p").alias("fresh"), "s", "c")
+    sides = both.select(F.inline(F.array(
+        F.struct(F.col("known").alias("band"), F.col("s").alias("s"), F.col("c").alias("c"), F.lit(None).cast("double").alias("fs"),
+                 F.lit(None).cast("bigint").alias("fc")),
+        F.struct(F.col("fresh").alias("band"), F.lit(None).cast("double").alias("s"), F.lit(None).cast("bigint").alias("c"),
+                 F.when(F.col("known") != "unknown", F.col("s")).alias("fs"), F.when(F.col("known") != "unknown", F.col("c")).alias("fc")))))
+    sums = sides.where(F.col("c").isNotNull() | F.col("fc").isNotNull()).groupBy("band").agg(
+        *(F.sum(x).alias(x) for x in ("s", "c", "fs", "fc")))
+    return sums.select("band", (F.col("s") / F.col("c")).alias("avg_flow"), F.coalesce("c", F.lit(0)).alias("n_readings"),
+                       (F.col("fs") / F.col("fc")).alias("avg_flow_freshest"), F.coalesce("fc", F.lit(0)).alias("n_freshest"))

@@ -107,8 +107,12 @@ def filter_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flag_in_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each clean reading flagged when a Zone C period contains it (each reading once)."""
-    return P.with_in_period(inputs.clean(spark, tables_dir), inputs.periods(spark, tables_dir))
+    """Every distinct reading time paired with every Zone C period and the three-valued flag
+    whether the period contains it: null where a time or bound is missing, unless the other
+    bound already rules it out. Both sides are small: hours of the data and calendar rows."""
+    times = inputs.clean(spark, tables_dir).select("ts").distinct()
+    pairs = times.crossJoin(inputs.periods(spark, tables_dir).select("period", "starts_at", "ends_at"))
+    return pairs.withColumn("in_period", P.in_interval("ts", "starts_at", "ends_at"))
 
 
 def slice_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +172,7 @@ def sort_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def limit_records(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The first ``n`` clean readings by time, sensor and landing (a top-n extract)."""
     order = [F.col("ts").asc_nulls_last(), F.col("sensor_id").asc_nulls_last(), F.col("batch_id").asc_nulls_last(),
-             F.col("flow").asc_nulls_last()]
+             F.col("flow").asc_nulls_last(), "fetched_at", "segment", "occupancy", "state", "location.lon", "location.lat"]
     return _limit(inputs.clean(spark, tables_dir, lineage=True), n, order)
 
 

@@ -11,18 +11,16 @@ from flowmarts.operators import weather as W
 from flowmarts.sources.readers import read_table
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Redistribute a scan that yields fewer splits than half the cluster's parallelism
-    (a small table in one or two Parquet row groups), so per-row parsing uses every core.
-    Rows are hashed on ``keys`` (deterministic, no pre-sort as round-robin needs). Wide
-    inputs — many files or row groups — pass through untouched, with no shuffle."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target, *keys) if df.rdd.getNumPartitions() < max(2, target // 2) else df
+#: Session setting: redistribute the readings scan over so many partitions. Unset by default;
+#: useful for a table in a single small file, which Spark would read with one task.
+SCAN_PARTITIONS = "spark.flowmarts.scanPartitions"
 
 
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    readings = read_table(spark, tables_dir, "road_readings")
+    partitions = spark.conf.get(SCAN_PARTITIONS, None)
     # hashed on the flow, which every readings job reads anyway, so no column is added to the scan
-    return spread(read_table(spark, tables_dir, "road_readings"), ["q"])
+    return readings.repartition(int(partitions), "q") if partitions else readings
 
 
 def clean(spark: SparkSession, tables_dir: str, tz: str = CITY_TZ, lineage: bool = False) -> DataFrame:

@@ -232,6 +232,16 @@ def flow_with_asof_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.flow_with_asof_forecast(inputs.deduped(spark, tables_dir), point)
 
 
+def flow_by_weather_asof_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    point = W.weather_hourly(W.at_point(inputs.forecasts(spark, tables_dir)), TZ)
+    return W.flow_by_asof_band(inputs.deduped(spark, tables_dir), point, inputs.city_hours(spark, tables_dir, TZ))
+
+
+def segment_holiday_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    flagged = P.with_in_period(inputs.deduped(spark, tables_dir), inputs.periods(spark, tables_dir))
+    return P.segment_holiday_weekday_profile(flagged, TZ)
+
+
 def readings_without_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     point = W.weather_hourly(W.at_point(inputs.forecasts(spark, tables_dir)), TZ)
     return W.readings_without_weather(inputs.deduped(spark, tables_dir), point, TZ)
