@@ -153,8 +153,8 @@ def mixed(docs: DataFrame, text_col: str = "text", source_col: str = "source") -
     keyed = docs.withColumn(key, F.xxhash64(*docs.columns))
     sized = keyed.select(F.col(source_col).alias("source"), F.col(key).alias("key"),
                          word_count(text_col).alias("size")).checkpoint()
-    plan = copies_to_take(sized).where(F.col("copies") > 0).groupBy(F.col("key").alias("k")).agg(
-        F.max("copies").alias("copies"))
-    copy = free_name(docs, "copy")
-    taken = keyed.join(plan, keyed[key] == plan["k"]).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    times, copy, free_key = (free_name(docs, x) for x in ("times", "copy", "taken_key"))
+    plan = copies_to_take(sized).where(F.col("copies") > 0).groupBy(F.col("key").alias(free_key)).agg(
+        F.max("copies").alias(times))
+    taken = keyed.join(plan, keyed[key] == plan[free_key]).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times))))
     return taken.select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -2,7 +2,7 @@
 
 A page is a tree of blocks. Each node is content or not, hidden from us; what we see of it (its
 tag, its class names, how much of its text is links) speaks for one or the other, and a node
-mostly is what its parent is. Sum-product messages, first from the leaves up and then from the
+mostly is what its parent is, depending on its tag. Sum-product messages, first from the leaves up and then from the
 root down, give every node its probability given all that is seen on the page. So a short
 paragraph is kept inside an article and dropped inside a menu.
 
@@ -106,9 +106,9 @@ def block_tree(page: str) -> list[Node]:
 
 
 def seen(node: Node) -> list[str]:
-    """What the model sees of a node."""
+    """What the model sees of a node, apart from its tag."""
     if node.tag or node.parent < 0:
-        return [f"<{node.tag}>", *(f".{name}" for name in sorted(set(_WORD.findall(node.names))))]
+        return [f".{name}" for name in sorted(set(_WORD.findall(node.names)))]
     text = "".join(node.pieces)
     share = node.linked / max(len(text), 1)
     return [f"links {round(3 * share)}", f"length {min(len(text).bit_length(), 10) // 2}",
@@ -117,10 +117,11 @@ def seen(node: Node) -> list[str]:
 
 @dataclass(frozen=True)
 class PageModel:
-    """Log-odds of content for everything seen, and chances of content given the parent's state."""
+    """Log-odds of content for everything seen, and the chance that a node is content by its tag
+    and by whether its parent is: an article may begin inside a page, a heading may not."""
 
     evidence: dict[str, float]
-    follows: tuple[float, float]
+    follows: dict[str, tuple[float, float]]
 
     def content(self, nodes: list[Node]) -> list[float]:
         """Probability of being content for each node, by sum-product on the tree."""
@@ -129,9 +130,9 @@ class PageModel:
         own = [(1.0, odds) for odds in local]
         own[0] = (1.0, 0.0)
         up = [(1.0, 1.0)] * len(nodes)
-        stay = tuple((1 - p, p) for p in self.follows)
+        chances = [self.follows.get(n.tag, self.follows["*"]) for n in nodes]
         for i in range(len(nodes) - 1, 0, -1):
-            message = [stay[s][0] * own[i][0] + stay[s][1] * own[i][1] for s in (0, 1)]
+            message = [(1 - p) * own[i][0] + p * own[i][1] for p in chances[i]]
             total = sum(message)
             up[i] = (message[0] / total, message[1] / total)
             above = own[nodes[i].parent]
@@ -142,7 +143,8 @@ class PageModel:
         for i in range(1, len(nodes)):
             parent = belief[nodes[i].parent]
             rest = [parent[s] / up[i][s] if up[i][s] else 0.0 for s in (0, 1)]
-            down = [rest[0] * stay[0][s] + rest[1] * stay[1][s] for s in (0, 1)]
+            inside = rest[0] * chances[i][0] + rest[1] * chances[i][1]
+            down = (sum(rest) - inside, inside)
             mixed = (own[i][0] * down[0], own[i][1] * down[1])
             scale = sum(mixed) or 1.0
             belief[i] = (mixed[0] / scale, mixed[1] / scale)
@@ -160,7 +162,7 @@ def learn_pages(pages: Iterable[str]) -> PageModel:
     lies inside one that does."""
     counts: dict[bool, Counter[str]] = {True: Counter(), False: Counter()}
     totals: Counter[bool] = Counter()
-    pairs: Counter[tuple[bool, bool]] = Counter()
+    pairs: Counter[tuple[str, bool, bool]] = Counter()
     for page in pages:
         nodes, state = block_tree(page), []
         for node in nodes:
@@ -168,12 +170,13 @@ def learn_pages(pages: Iterable[str]) -> PageModel:
             # An unmarked block inside the article is a foreign body; text is what its block is.
             state.append(above if not node.tag else node.marked)
             if node.parent >= 0:
-                pairs[above, state[-1]] += 1
+                pairs.update([(node.tag, above, state[-1]), ("*", above, state[-1])])
             totals[state[-1]] += 1
             counts[state[-1]].update(seen(node))
     evidence = {s: math.log((counts[True][s] + 0.5) / (totals[True] + 1)) - math.log((counts[False][s] + 0.5) / (totals[False] + 1))
                 for s in counts[True] | counts[False]}
-    follows = tuple((pairs[s, True] + 0.5) / (pairs[s, True] + pairs[s, False] + 1) for s in (False, True))
+    follows = {tag: tuple((pairs[tag, s, True] + 0.5) / (pairs[tag, s, True] + pairs[tag, s, False] + 1) for s in (False, True))
+               for tag, _, _ in pairs}
     return PageModel(evidence, follows)
 
 
