@@ -106,7 +106,8 @@ def placed_fragments(pieces: DataFrame, key: int) -> DataFrame:
     bases = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
     start = F.col("base") + F.col("at")
     length = F.lit(SEQUENCE_TOKENS)
-    cut = pieces.join(bases, "part").withColumn("start", start).withColumn("sequence", F.explode(F.sequence(
+    # One small row per input partition, so sending it along spares a shuffle of all tokens.
+    cut = pieces.join(F.broadcast(bases), "part").withColumn("start", start).withColumn("sequence", F.explode(F.sequence(
         F.floor(F.col("start") / length), F.floor((F.col("start") + F.col("n") - 1) / length))))
     lo = F.greatest("start", F.col("sequence") * length)
     hi = F.least(F.col("start") + F.col("n"), (F.col("sequence") + 1) * length)
@@ -150,7 +151,7 @@ def training_files(docs: DataFrame, path: str | None = None, vocabulary: str | N
     use_shared_folder(spark)
     ranks = read_ranks(vocabulary)
     path = path or work_dir(spark, "token-shards")
-    fragments = placed_fragments(saved(token_pieces(docs, ranks), "tokens"), key)
+    fragments = placed_fragments(saved(token_pieces(docs, ranks), "tokens", level=7), key)
     write_shards(fragments, path, max(ranks.values()) + 1)
     ids = F.transform(F.sort_array(F.collect_list(F.struct("lo", "doc_id"))), lambda x: x["doc_id"])
     contents = fragments.groupBy("slot").agg(F.sum("n").alias("n_tokens"), F.array_distinct(ids).alias("doc_ids"))
