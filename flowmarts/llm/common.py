@@ -31,14 +31,16 @@ def use_shared_folder(spark: SparkSession) -> None:
     shared_root(spark)
 
 
-def saved(df: DataFrame, name: str, level: int = 3) -> DataFrame:
+def saved(df: DataFrame, name: str, level: int = 3, page_bytes: int = 1 << 20) -> DataFrame:
     """``df`` written once as Parquet below the shared folder and read back.
 
     Later stages read the files and not the plan, so each row is computed once and a lost
-    executor costs no recomputation. A higher compression ``level`` trades time for space.
+    executor costs no recomputation. A higher compression ``level`` trades time for space, and
+    larger pages memory.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", level).parquet(path)
+    df.write.options(**{"compression": "zstd", "parquet.compression.codec.zstd.level": level,
+                        "parquet.page.size": page_bytes}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

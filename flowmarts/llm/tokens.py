@@ -1,9 +1,10 @@
 """Token files in training order.
 
-Documents are tokenized, joined end to end and cut into sequences of equal length. A keyed
-permutation gives each sequence its slot in the training order, and each shard file holds one
-range of slots, every record of the same size. So a training job reads files from front to back,
-and can resume at any step by computing one file name and one offset.
+Documents are tokenized, and those of one input partition are joined end to end and cut into
+sequences of equal length. A keyed permutation gives each sequence its slot in the training order,
+and each shard file holds one range of slots, every record of the same size. So a training job
+reads files from front to back, and can resume at any step by computing one file name and one
+offset.
 
 The permutation is a Feistel network over the next power of four, walked until it lands inside
 the range: it needs no table of slots, and any slot can be traced back to its sequence.
@@ -29,6 +30,9 @@ SEQUENCES_PER_SHARD = 16_384
 ROUNDS = 6
 #: How the vocabulary files split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Token ids repeat over long distances, which larger pages let the compression find.
+PAGE_BYTES = 8 << 20
+COLUMNS = ["part", "at", "n", "doc_ids", "tokens"]
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -66,12 +70,13 @@ def slot_of(sequence: str, count: int, key: int) -> Column:
     return of(F.col(sequence))
 
 
-def token_pieces(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """Tokenize: rows ``(part, at, doc_id, n, tokens)`` of at most one sequence length each.
+def token_sequences(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """Tokenize and pack: rows ``(part, at, n, doc_ids, tokens)`` of one sequence each.
 
-    ``tokens`` are little-endian 16-bit ids; each document ends with the id after the last of
-    the vocabulary. ``at`` counts tokens within the input partition ``part``. Null text counts
-    as empty and gives the end mark alone.
+    ``tokens`` are ``SEQUENCE_TOKENS`` little-endian 16-bit ids; each document ends with the id
+    after the last of the vocabulary. Null text counts as empty and gives the end mark alone.
+    ``at`` counts the sequences of the input partition ``part``. Only its last one can have fewer
+    than ``SEQUENCE_TOKENS`` tokens of its own (``n``); end marks fill it up.
     """
     end = max(ranks.values()) + 1
     if end >= 2**16:
@@ -83,54 +88,54 @@ def token_pieces(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
 
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
         part, at = TaskContext.get().partitionId(), 0
+        open_, n, members = [], 0, []
+
+        def sequence() -> tuple:
+            filler = np.full(SEQUENCE_TOKENS - n, end, "<u2")
+            return part, at, n, members, np.concatenate([*open_, filler]).tobytes()
+
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = np.array([*encoding.encode_ordinary(text or ""), end], "<u2")
-                for start in range(0, len(ids), SEQUENCE_TOKENS):
-                    piece = ids[start:start + SEQUENCE_TOKENS]
-                    rows.append((part, at, doc_id, len(piece), piece.tobytes()))
-                    at += len(piece)
-            yield pd.DataFrame(rows, columns=["part", "at", "doc_id", "n", "tokens"]).astype({"doc_id": "Int64"})
-
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
-        tokenize, "part int, at long, doc_id long, n int, tokens binary")
-
-
-def placed_fragments(pieces: DataFrame, key: int) -> DataFrame:
-    """Each piece cut at sequence borders, with the ``slot`` of its sequence, the place ``lo`` of
-    its first token in the whole corpus and the bytes ``first`` to ``first + 2 * n`` it covers."""
-    sizes = pieces.groupBy("part").agg(F.sum("n").alias("size")).checkpoint()
+                while len(ids):
+                    piece, ids = ids[:SEQUENCE_TOKENS - n], ids[SEQUENCE_TOKENS - n:]
+                    open_.append(piece)
+                    members.append(None if pd.isna(doc_id) else int(doc_id))
+                    n += len(piece)
+                    if n == SEQUENCE_TOKENS:
+                        rows.append(sequence())
+                        open_, n, members, at = [], 0, [], at + 1
+            yield pd.DataFrame(rows, columns=COLUMNS)
+        if n:
+            yield pd.DataFrame([sequence()], columns=COLUMNS)
+
+    # Ids travel as text, since pandas turns whole numbers beside nulls into inexact ones.
+    return docs.select(F.col(id_col).cast("long").cast("string").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
+        tokenize, "part int, at long, n int, doc_ids array<long>, tokens binary")
+
+
+def with_slots(sequences: DataFrame, key: int) -> DataFrame:
+    """``sequences`` with their ``slot`` in the training order and the ``shard`` that holds it."""
+    sizes = sequences.groupBy("part").agg(F.count(F.lit(1)).alias("size")).checkpoint()
     total = sizes.agg(F.sum("size")).first()[0] or 0
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    start = F.col("base") + F.col("at")
-    length = F.lit(SEQUENCE_TOKENS)
     # One small row per input partition, so sending it along spares a shuffle of all tokens.
-    cut = pieces.join(F.broadcast(bases), "part").withColumn("start", start).withColumn("sequence", F.explode(F.sequence(
-        F.floor(F.col("start") / length), F.floor((F.col("start") + F.col("n") - 1) / length))))
-    lo = F.greatest("start", F.col("sequence") * length)
-    hi = F.least(F.col("start") + F.col("n"), (F.col("sequence") + 1) * length)
-    columns = {"lo": lo, "first": (2 * (lo - F.col("start"))).cast("int"), "n": (hi - lo).cast("int")}
-    return cut.withColumns(columns).withColumn("slot", slot_of("sequence", -(-total // SEQUENCE_TOKENS), key))
+    numbered = sequences.join(F.broadcast(bases), "part").withColumn("sequence", F.col("base") + F.col("at"))
+    return numbered.withColumn("slot", slot_of("sequence", total, key)).withColumn(
+        "shard", F.floor(F.col("slot") / SEQUENCES_PER_SHARD))
 
 
-def write_shards(fragments: DataFrame, path: str, end: int) -> None:
+def write_shards(placed: DataFrame, path: str) -> None:
     """Write ``path/shard=K/part-*``: one file per shard, its sequences in slot order.
 
-    A record has ``SEQUENCE_TOKENS`` 16-bit ids and a line feed. The last sequence of the corpus
-    is filled up with end marks. Spark's own writer commits the files, so a repeated or lost
-    task leaves neither gaps nor copies.
+    A record has ``SEQUENCE_TOKENS`` 16-bit ids and a line feed. Spark's own writer commits the
+    files, so a repeated or lost task leaves neither gaps nor copies.
     """
-    shard = F.floor(F.col("slot") / SEQUENCES_PER_SHARD)
-    bytes_ = F.substring("tokens", F.col("first") + 1, 2 * F.col("n")).cast("string")
-    parts = fragments.select(shard.alias("shard"), "slot", "lo", bytes_.alias("bytes"))
-    joined = parts.repartition("shard").groupBy("shard", "slot").agg(
-        F.sort_array(F.collect_list(F.struct("lo", "bytes"))).alias("parts"))
-    record = F.rpad(F.array_join(F.col("parts")["bytes"], "").cast("binary"), F.lit(2 * SEQUENCE_TOKENS),
-                    F.lit(end.to_bytes(2, "little")))
-    joined.select("shard", "slot", record.cast("string").alias("value")).sortWithinPartitions("shard", "slot").select(
-        "shard", "value").write.partitionBy("shard").option("lineSep", "\n").text(path)
+    records = placed.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
+    records.repartition("shard").sortWithinPartitions("shard", "slot").select("shard", "value").write.partitionBy(
+        "shard").option("lineSep", "\n").text(path)
 
 
 def read_shard(path: str, shard: int, spark: SparkSession) -> np.ndarray:
@@ -151,11 +156,8 @@ def training_files(docs: DataFrame, path: str | None = None, vocabulary: str | N
     use_shared_folder(spark)
     ranks = read_ranks(vocabulary)
     path = path or work_dir(spark, "token-shards")
-    fragments = placed_fragments(saved(token_pieces(docs, ranks), "tokens", level=7), key)
-    write_shards(fragments, path, max(ranks.values()) + 1)
-    ids = F.transform(F.sort_array(F.collect_list(F.struct("lo", "doc_id"))), lambda x: x["doc_id"])
-    contents = fragments.groupBy("slot").agg(F.sum("n").alias("n_tokens"), F.array_distinct(ids).alias("doc_ids"))
-    shard = F.floor(F.col("slot") / SEQUENCES_PER_SHARD)
+    placed = with_slots(saved(token_sequences(docs, ranks), "tokens", level=7, page_bytes=PAGE_BYTES), key)
+    write_shards(placed, path)
     offset = (F.col("slot") % SEQUENCES_PER_SHARD) * (2 * SEQUENCE_TOKENS + 1)
-    return contents.select("slot", F.concat(F.lit(f"{path}/shard="), shard.cast("string")).alias("path"),
-                           shard.alias("shard"), offset.alias("offset"), "n_tokens", "doc_ids")
+    return placed.select("slot", F.concat(F.lit(f"{path}/shard="), F.col("shard").cast("string")).alias("path"), "shard",
+                         offset.alias("offset"), F.col("n").alias("n_tokens"), F.array_distinct("doc_ids").alias("doc_ids"))

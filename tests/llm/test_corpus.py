@@ -185,11 +185,13 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     encoding = tiktoken.Encoding("test", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     records = tokens.read_shard(str(tmp_path / "shards"), 0, spark)
     assert len(records) == len(contents) and [r.slot for r in contents] == list(range(len(contents)))
-    stream = records[tokens.slots_of(np.arange(len(records)), len(records), 20_240)].ravel()
+    order = tokens.slots_of(np.arange(len(records)), len(records), 20_240)
+    stream = np.concatenate([records[slot][:contents[slot].n_tokens] for slot in order])
     ends = np.flatnonzero(stream == max(ranks.values()) + 1)
     texts = [encoding.decode(stream[a + 1:b].tolist()) for a, b in zip([-1, *ends[:-1]], ends, strict=True)]
     want = [r.text or "" for r in docs.select("text").collect()]
-    assert texts[:len(want)] == want and not any(texts[len(want):])
+    assert texts == want
+    assert {i for r in contents for i in r.doc_ids} == {r.doc_id for r in docs.select("doc_id").collect()}
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 17, 4097])
