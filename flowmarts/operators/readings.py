@@ -75,6 +75,11 @@ def filter_day(readings: DataFrame, day: dt.date | str, tz: str = CITY_TZ) -> Da
     return readings.where((F.col("ts") >= start) & (F.col("ts") < end))
 
 
+def latest_version_first() -> list:
+    """Order of the versions of one reading: the one to keep comes first."""
+    return [F.col("fetched_at").desc(), F.col("flow").desc(), F.col("batch_id").asc(), *tie_break()]
+
+
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """One reading per (sensor_id, ts): the most recently landed version.
 
@@ -84,8 +89,7 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     so repeated copies are dropped map-side; groups are single (sensor, instant) keys and
     cannot be skewed by a busy sensor or road.
     """
-    w = Window.partitionBy("sensor_id", "ts").orderBy(
-        F.col("fetched_at").desc(), F.col("flow").desc(), F.col("batch_id").asc(), *tie_break())
+    w = Window.partitionBy("sensor_id", "ts").orderBy(*latest_version_first())
     return (readings.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()
                            & F.col("flow").isNotNull())
             .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)

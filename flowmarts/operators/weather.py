@@ -79,6 +79,32 @@ def forecast_revision_spread(hourly: DataFrame) -> DataFrame:
                       (F.col("temp_max") - F.col("temp_min")).alias("temp_spread"), "precip_min", "precip_max")
 
 
+def forecast_skill_by_lead_day(hourly: DataFrame, tz: str = CITY_TZ) -> DataFrame:
+    """How good forecasts are, by the days between their fetch and the hour they are for.
+
+    The truth of a point and hour is its latest forecast, if fetched on the day itself; hours
+    without one are left out. All forecasts of an hour meet in one window, which carries the
+    truth to the earlier ones. Repeated rows count once.
+    """
+    latest = Window.partitionBy("latitude", "longitude", "ts").orderBy(
+        F.col("fetched_at").desc(), F.col("step").asc(), F.col("temperature").asc_nulls_last())
+    truth = F.first(F.struct("fetched_at", "temperature", "precipitation")).over(latest)
+    rows = hourly.where(F.col("ts").isNotNull()).distinct().withColumn("truth", truth)
+    lead = F.datediff(local_date("ts", tz), local_date("fetched_at", tz))
+    known = local_date("truth.fetched_at", tz) == local_date("ts", tz)
+    pairs = rows.where(known & (lead > 0)).select(
+        lead.alias("lead_day"), F.col("temperature").alias("t"), F.col("truth.temperature").alias("t0"),
+        F.col("precipitation").alias("p"), F.col("truth.precipitation").alias("p0"))
+    temps = F.col("t").isNotNull() & F.col("t0").isNotNull()
+    rains = F.col("p").isNotNull() & F.col("p0").isNotNull()
+    wet, foreseen = rains & (F.col("p0") > 0), rains & (F.col("p") > 0)
+    return pairs.groupBy("lead_day").agg(
+        F.count(F.lit(1)).alias("n_compared"), F.avg(F.when(temps, F.col("t"))).alias("temp_forecast"),
+        F.avg(F.when(temps, F.col("t0"))).alias("temp_truth"),
+        F.avg(F.abs(F.col("t") - F.col("t0"))).alias("temp_error"), F.count(F.when(wet, 1)).alias("n_wet"),
+        F.count(F.when(foreseen, 1)).alias("n_wet_forecast"), F.count(F.when(wet & foreseen, 1)).alias("n_hits"))
+
+
 def weather_daily_summary(city_hours: DataFrame, tz: str = CITY_TZ) -> DataFrame:
     """Daily weather from one value set per hour: hours, temperature range and mean,
     total precipitation and greatest wind per local date."""

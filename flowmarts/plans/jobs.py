@@ -15,21 +15,24 @@ from flowmarts import CITY_TZ
 from flowmarts.functions.temporal import local_time
 from flowmarts.functions.text import with_label_key
 from flowmarts.operators import approx as A
+from flowmarts.operators import city as C
 from flowmarts.operators import marts as M
 from flowmarts.operators import periods as P
 from flowmarts.operators import quality as Q
 from flowmarts.operators import sensors as S
 from flowmarts.operators import series as T
 from flowmarts.operators import weather as W
+from flowmarts.operators.readings import DEDUPED_COLUMNS
 from flowmarts.operators.readings import filter_day as _filter_day
 from flowmarts.plans import inputs
 from flowmarts.plans import landing as L
+from flowmarts.plans import recovery
 from flowmarts.plans import refresh
 from flowmarts.plans import upsert as U
 from flowmarts.schemas import SILVER_COLUMNS
 from flowmarts.session import work_dir
 from flowmarts.sources.readers import read_bronze_json, read_calendar_json, read_silver
-from flowmarts.sources.sinks import write_named_mart
+from flowmarts.sources.sinks import overwrite_parquet, write_named_mart
 
 TZ = CITY_TZ
 
@@ -268,6 +271,52 @@ def flow_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cube.select("in_period", "is_wet", "is_weekend", "level", "avg_flow", "n_readings")
 
 
+# --- city reports --------------------------------------------------------------------
+
+def _zone_holidays(spark: SparkSession, tables_dir: str, zone: str = "Zone C") -> DataFrame:
+    return holiday_days(spark, tables_dir).where(F.col("zone_name") == zone)
+
+
+def daily_city_overview(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The dashboard's daily table: traffic, congestion, weather and holidays of every day.
+    Written to ``path``, where it replaces the table of the run before."""
+    path = path or f"{work_dir(spark, 'dashboard')}/daily_city_overview"
+    overwrite_parquet(C.daily_city_overview(inputs.deduped(spark, tables_dir), weather_daily_summary(spark, tables_dir),
+                                            _zone_holidays(spark, tables_dir), TZ), path)
+    return spark.read.parquet(path)
+
+
+def daily_flow_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far late and revised data change a day's published traffic."""
+    return C.daily_flow_restatement(inputs.clean(spark, tables_dir, TZ, lineage=True), TZ)
+
+
+def holiday_changeover_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departure and return traffic around school holidays, against its usual level."""
+    return C.holiday_changeover_traffic(inputs.deduped(spark, tables_dir), _zone_holidays(spark, tables_dir), tz=TZ)
+
+
+def congestion_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much rain and school holidays change how often roads are congested."""
+    readings = inputs.deduped(spark, tables_dir)
+    flags = P.instant_flags(inputs.clean(spark, tables_dir), inputs.periods(spark, tables_dir))
+    return C.congestion_factors(readings, flags, inputs.city_hours(spark, tables_dir, TZ))
+
+
+def forecast_skill_by_lead_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far to trust weather forecasts, by days ahead."""
+    return W.forecast_skill_by_lead_day(inputs.hourly(spark, tables_dir, TZ), TZ)
+
+
+def recover_missing_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add readings to silver that the raw responses hold but the landed batches lack."""
+    root = work_dir(spark, "recovery")
+    overwrite_parquet(inputs.deduped(spark, tables_dir), f"{root}/silver")
+    recovered = recovery.recover_missing_readings(
+        spark, inputs.responses(spark, tables_dir), f"{root}/silver", f"{root}/recovered", TZ)
+    return recovered.select(*(c for c in DEDUPED_COLUMNS if c != "batch_id"))
+
+
 # --- gold refresh --------------------------------------------------------------------
 
 def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -600,3 +600,74 @@ RUN_ALL_STAGES = f"""SELECT 'silver' AS dataset, {_count(BRONZE_TO_SILVER)} AS n
 UNION ALL SELECT mart, n_rows FROM ({_MART_COUNTS})"""
 
 PUBLISH_GOLD_TABLES = f"""SELECT 'trafic_routier.gold_' || mart AS table_name, n_rows FROM ({_MART_COUNTS})"""
+
+_DAY = f"CAST({_local('ts')} AS DATE)"
+
+DAILY_CITY_OVERVIEW = f"""WITH hd AS ({HOLIDAY_DAYS}),
+wd AS ({WEATHER_DAILY_SUMMARY}),
+{TYPED},
+d AS (SELECT {_DAY} AS day, count(*) AS n_readings, count(DISTINCT sensor_id) AS n_sensors, avg(flow) AS avg_flow,
+             avg(CASE WHEN state IN ('saturated', 'blocked') THEN 1.0 WHEN state IN ('free', 'dense') THEN 0.0 END) AS congested_share
+      FROM dedup GROUP BY 1)
+SELECT d.*, wd.temp_mean, wd.precip_total, d.day IN (SELECT day FROM hd WHERE zone_name = 'Zone C') AS is_holiday,
+       dayofweek(d.day) IN (0, 6) AS is_weekend
+FROM d LEFT JOIN wd ON wd.day = d.day"""
+
+DAILY_FLOW_RESTATEMENT = f"""WITH {TYPED},
+known AS (SELECT *, row_number() OVER (PARTITION BY sensor_id, ts ORDER BY fetched_at DESC, flow DESC, batch_id ASC,
+                 occupancy DESC NULLS LAST, state ASC NULLS LAST, segment ASC NULLS LAST, location.lon ASC NULLS LAST, location.lat ASC NULLS LAST) AS rn
+          FROM clean WHERE sensor_id IS NOT NULL AND ts IS NOT NULL
+            AND timezone('UTC', fetched_at::TIMESTAMP) < timezone('{TZ}', CAST({_DAY} + 2 AS TIMESTAMP))),
+a AS (SELECT segment, {_DAY} AS day, count(*) AS n, sum(flow) AS total FROM known WHERE rn = 1 GROUP BY ALL),
+b AS (SELECT segment, {_DAY} AS day, count(*) AS n, sum(flow) AS total FROM dedup GROUP BY ALL)
+SELECT CASE WHEN a.n IS NULL THEN b.segment ELSE a.segment END AS segment, coalesce(a.day, b.day) AS day,
+       coalesce(a.n, 0) AS n_first, coalesce(a.total, 0) AS total_first, coalesce(b.n, 0) AS n_final, coalesce(b.total, 0) AS total_final,
+       100 * (coalesce(b.total, 0) - a.total) / nullif(a.total, 0) AS change_pct
+FROM a FULL JOIN b ON a.day = b.day AND a.segment IS NOT DISTINCT FROM b.segment"""
+
+FORECAST_SKILL_BY_LEAD_DAY = f"""WITH {WEATHER_HOURLY},
+truth AS (SELECT * FROM latest WHERE CAST({_local("timezone('UTC', fetched_at::TIMESTAMP)")} AS DATE) = {_DAY}),
+f AS (SELECT DISTINCT *, {_DAY} - CAST({_local("timezone('UTC', fetched_at::TIMESTAMP)")} AS DATE) AS lead FROM wh WHERE ts IS NOT NULL),
+j AS (SELECT f.lead, f.temperature AS t, x.temperature AS t0, f.precipitation AS p, x.precipitation AS p0
+      FROM f JOIN truth x ON f.ts = x.ts AND f.latitude IS NOT DISTINCT FROM x.latitude AND f.longitude IS NOT DISTINCT FROM x.longitude
+      WHERE f.lead > 0)
+SELECT CAST(lead AS INTEGER) AS lead_day, count(*) AS n_compared, avg(t) FILTER (t0 IS NOT NULL) AS temp_forecast,
+       avg(t0) FILTER (t IS NOT NULL) AS temp_truth, avg(abs(t - t0)) AS temp_error,
+       count(*) FILTER (p0 > 0 AND p IS NOT NULL) AS n_wet, count(*) FILTER (p > 0 AND p0 IS NOT NULL) AS n_wet_forecast,
+       count(*) FILTER (p > 0 AND p0 > 0) AS n_hits
+FROM j GROUP BY lead"""
+
+HOLIDAY_CHANGEOVER_TRAFFIC = f"""WITH hd AS (SELECT day FROM ({HOLIDAY_DAYS}) WHERE zone_name = 'Zone C'),
+dev AS (SELECT CAST({_local("timezone('UTC', ts)")} AS DATE) AS day, flow, baseline FROM ({BASELINE_DEVIATION})),
+edges AS (SELECT 'start' AS edge, day AS edge_day FROM hd WHERE day - 1 NOT IN (SELECT day FROM hd)
+          UNION ALL SELECT 'end', day + 1 FROM hd WHERE day + 1 NOT IN (SELECT day FROM hd))
+SELECT edge, edge_day, CAST(dev.day - edge_day AS INTEGER) AS day_offset, dev.day, count(*) AS n_readings,
+       sum(flow) / nullif(sum(baseline), 0) AS flow_ratio
+FROM edges JOIN dev ON dev.day BETWEEN edge_day - 7 AND edge_day + 7 GROUP BY ALL"""
+
+CONGESTION_FACTORS = f"""WITH {TYPED},
+{PERIODS},
+{FLAGS},
+{WEATHER_HOURLY},
+r AS (SELECT d.segment, d.day_of_week IN (1, 7) AS weekend, d.hour_of_day, d.state IN ('saturated', 'blocked') AS jam,
+             f.in_period, w.precipitation > 0 AS wet
+      FROM dedup d JOIN flags f ON f.ts = d.ts LEFT JOIN city w ON w.ts = {_floor_hour('d.ts')}
+      WHERE d.state IN ('free', 'dense', 'saturated', 'blocked')),
+x AS (SELECT 'holiday' AS factor, in_period AS yes, * FROM r UNION ALL SELECT 'rain', wet, * FROM r),
+s AS (SELECT factor, segment, weekend, hour_of_day, count(*) FILTER (yes) AS n1, count(*) FILTER (NOT yes) AS n0,
+             avg(jam::INT) FILTER (yes) AS p1, avg(jam::INT) FILTER (NOT yes) AS p0 FROM x GROUP BY ALL),
+w AS (SELECT *, CASE WHEN n1 > 0 AND n0 > 0 THEN n1 * n0 / (n1 + n0) END AS w FROM s)
+SELECT k.factor, CAST(coalesce(sum(n1), 0) AS BIGINT) AS n_with, CAST(coalesce(sum(n0), 0) AS BIGINT) AS n_without,
+       count(w) AS n_strata, sum(w * p1) / sum(w) AS share_with, sum(w * p0) / sum(w) AS share_without
+FROM (VALUES ('holiday'), ('rain')) AS k(factor) LEFT JOIN w ON w.factor = k.factor GROUP BY k.factor"""
+
+RECOVER_MISSING_READINGS = f"""WITH {TYPED},
+raw AS (SELECT fetched_at, unnest(results, recursive := false) AS r FROM traffic_responses WHERE status_code = 200),
+rec AS (SELECT r.iu_ac AS sensor_id, {_instant('r.t_1h')} AS ts, r.libelle AS segment, r.q AS flow, r.k AS occupancy,
+               r.etat_trafic AS state, r.geo_point_2d AS location, fetched_at FROM raw),
+best AS (SELECT *, row_number() OVER (PARTITION BY sensor_id, ts ORDER BY fetched_at DESC, flow DESC, occupancy DESC NULLS LAST,
+                state ASC NULLS LAST, segment ASC NULLS LAST, location.lon ASC NULLS LAST, location.lat ASC NULLS LAST) AS rn
+         FROM rec WHERE sensor_id IS NOT NULL AND ts IS NOT NULL AND flow IS NOT NULL)
+SELECT sensor_id, {_utc('ts')} AS ts, segment, flow, occupancy, state, location, CAST(hour({_local('ts')}) AS INTEGER) AS hour_of_day,
+       CAST(dayofweek({_local('ts')}) + 1 AS INTEGER) AS day_of_week, fetched_at
+FROM best WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM dedup d WHERE d.sensor_id = best.sensor_id AND d.ts = best.ts)"""
