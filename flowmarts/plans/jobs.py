@@ -27,7 +27,7 @@ from flowmarts.operators.readings import filter_day as _filter_day
 from flowmarts.plans import inputs
 from flowmarts.plans import landing as L
 from flowmarts.plans import recovery
-from flowmarts.plans import refresh
+from flowmarts.plans import refresh, release
 from flowmarts.plans import upsert as U
 from flowmarts.schemas import SILVER_COLUMNS
 from flowmarts.session import work_dir
@@ -319,6 +319,10 @@ def recover_missing_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- gold refresh --------------------------------------------------------------------
 
+def _warehouse(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the four marts from a freshly written silver and the landed snapshots."""
     root = work_dir(spark, "silver-to-gold")
@@ -332,12 +336,33 @@ def run_all_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_gold_tables(spark: SparkSession, tables_dir: str, database: str = refresh.DEFAULT_DATABASE) -> DataFrame:
-    """Publish the four marts as ``database.gold_<mart>`` catalog tables."""
+    """Publish the four marts as ``database.gold_<mart>`` catalog tables, with their files in the
+    warehouse, where they outlast the scratch folder."""
     root = work_dir(spark, "publish")
     cal, wx = refresh.landed_dimensions(spark, tables_dir, f"{root}/landed", "Zone C", TZ)
     refresh.bronze_to_silver(spark, inputs.bronze(spark, tables_dir), f"{root}/silver", TZ)
     marts = refresh.build_marts(read_silver(spark, f"{root}/silver"), cal, wx, TZ)
-    return refresh.publish_gold_tables(spark, marts, database, f"{root}/{database}.db")
+    return refresh.publish_gold_tables(spark, marts, database, f"{_warehouse(spark)}/{database}_tables")
+
+
+def release_gold_marts(spark: SparkSession, tables_dir: str, times: tuple[str | None, ...] = ("2024-10-01T00:00:00Z", None),
+                       root: str | None = None) -> DataFrame:
+    """Release the marts as of each of ``times`` (None: all data) and report what the last
+    release changed. Readers find the current marts at ``root``, by default a folder of the
+    warehouse, and as catalog tables."""
+    root = root or f"{_warehouse(spark)}/traffic_marts"
+    numbers = []
+    for time in times:
+        def known(df: DataFrame, until: str | None = time) -> DataFrame:
+            return df if until is None else df.where(F.col("fetched_at") < F.lit(until).cast("timestamp"))
+
+        silver = f"{work_dir(spark, 'release')}/silver"
+        refresh.bronze_to_silver(spark, known(inputs.bronze(spark, tables_dir)), silver, TZ)
+        snapshot = W.cut_days(W.latest_document(known(inputs.forecasts(spark, tables_dir))), 7)
+        marts = refresh.build_marts(read_silver(spark, silver), P.filter_zone(inputs.calendar(spark, tables_dir)), snapshot, TZ)
+        numbers.append(release.release_marts(spark, marts, root))
+    release.publish_release(spark, root)
+    return release.release_changes(spark, root, numbers[-1], numbers[-2] if len(numbers) > 1 else numbers[-1] - 1)
 
 
 # --- quality -------------------------------------------------------------------------
@@ -418,11 +443,11 @@ def sensor_label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.sensor_daily_coverage(inputs.deduped(spark, tables_dir), TZ)
+    return T.sensor_daily_coverage(inputs.clean(spark, tables_dir), TZ)
 
 
 def sensor_missing_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.sensor_missing_hours(inputs.deduped(spark, tables_dir))
+    return T.sensor_missing_hours(inputs.clean(spark, tables_dir))
 
 
 def stuck_sensor_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

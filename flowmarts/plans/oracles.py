@@ -671,3 +671,28 @@ best AS (SELECT *, row_number() OVER (PARTITION BY sensor_id, ts ORDER BY fetche
 SELECT sensor_id, {_utc('ts')} AS ts, segment, flow, occupancy, state, location, CAST(hour({_local('ts')}) AS INTEGER) AS hour_of_day,
        CAST(dayofweek({_local('ts')}) + 1 AS INTEGER) AS day_of_week, fetched_at
 FROM best WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM dedup d WHERE d.sensor_id = best.sensor_id AND d.ts = best.ts)"""
+
+STREAM_SENSOR_BOARD = f"""WITH {TYPED}
+SELECT sensor_id, {_utc('ts')} AS ts, segment, flow, occupancy, state, fetched_at,
+       epoch((SELECT max(ts) FROM dedup) - ts) / 3600 AS silent_hours
+FROM dedup QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY ts DESC) = 1"""
+
+
+def _changes(mart: str, sql: str, keys: list[str], values: list[str]) -> str:
+    """Changes of one mart from what was fetched before October 2024 to all data."""
+    before = sql
+    for table in ("road_readings", "weather_forecasts"):
+        before = before.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE fetched_at < TIMESTAMP '2024-10-01')")
+    on = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in keys)
+    changed = " OR ".join(f"coalesce(abs(a.{v} - b.{v}) > 1e-9 * greatest(abs(a.{v}), abs(b.{v})), (a.{v} IS NULL) <> (b.{v} IS NULL))"
+                          for v in values)
+    return f"""SELECT '{mart}' AS mart, count(a.x) AS n_rows, count(*) FILTER (b.x IS NULL) AS n_added,
+       count(*) FILTER (a.x IS NULL) AS n_removed, count(*) FILTER (a.x = 1 AND b.x = 1 AND ({changed})) AS n_changed
+FROM (SELECT 1 AS x, * FROM ({sql})) a FULL JOIN (SELECT 1 AS x, * FROM ({before})) b ON {on}"""
+
+
+RELEASE_GOLD_MARTS = "\nUNION ALL\n".join([
+    _changes("debit_horaire", HOURLY_PROFILE, ["segment", "hour_of_day"], ["avg_flow", "avg_occupancy", "n_readings"]),
+    _changes("top_troncons", SEGMENT_RANKING, ["segment"], ["avg_flow"]),
+    _changes("trafic_vacances", FLOW_BY_HOLIDAY, ["in_period"], ["avg_flow"]),
+    _changes("trafic_meteo", FLOW_BY_WEATHER, ["temperature", "precipitation"], ["avg_flow"])])

@@ -5,9 +5,9 @@ partitions of the days its batches touch (a semi-join on the partition column, w
 Spark prunes at run time), keeps the latest row per (sensor_id, ts) under the
 de-duplication rule (greatest fetched_at, then greatest flow, then smallest batch_id),
 stages the merged days in a fresh folder and replaces exactly those day partitions with a
-dynamic partition overwrite. Untouched days are neither read nor rewritten. The applied
-batch ids are appended to a ledger. Re-applying a batch changes nothing, and the result
-does not depend on how batches are grouped into runs.
+dynamic partition overwrite. Untouched days are neither read nor rewritten. A ledger
+records the applied batches, and a merge skips those it lists, so re-applying a batch
+touches no file. The result does not depend on how batches are grouped into runs.
 """
 
 from __future__ import annotations
@@ -38,8 +38,13 @@ def current(spark: SparkSession, root: str) -> DataFrame | None:
 
 def merge_batches(spark: SparkSession, root: str, incoming: DataFrame, tz: str = CITY_TZ) -> None:
     """Merge clean readings with lineage (``batch_id``, ``fetched_at``) into the table."""
-    table = f"{root}/table"
+    table, ledger, batch = f"{root}/table", f"{root}/ledger", ["batch_id", "fetched_at"]
+    if _exists(spark, ledger):
+        incoming = incoming.join(spark.read.parquet(ledger), batch, "left_anti")
     incoming = incoming.persist()
+    if incoming.isEmpty():
+        incoming.unpersist()
+        return
     rows = incoming.select(*DEDUPED_COLUMNS).where(
         F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("flow").isNotNull())
     touched = rows.select(local_date("ts", tz).alias("day")).distinct()
@@ -52,19 +57,16 @@ def merge_batches(spark: SparkSession, root: str, incoming: DataFrame, tz: str =
     merged.write.mode("overwrite").partitionBy("day").parquet(stage)
     (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table))
-    (incoming.groupBy("batch_id").agg(F.min("fetched_at").alias("fetched_at"))
-     .write.mode("append").parquet(f"{root}/ledger"))
+    incoming.select(*batch).distinct().write.mode("append").parquet(ledger)
     incoming.unpersist()
 
 
 def upsert_in_runs(spark: SparkSession, clean: DataFrame, root: str, tz: str = CITY_TZ) -> DataFrame:
-    """Apply all batches in two runs split at the median landing time, then re-apply the
-    second run (a no-op by construction); returns the final table."""
+    """Apply all batches in two runs split at the median landing time; returns the final table."""
     # one number: the landing time that splits the batches into two runs
     cut = clean.select(F.percentile_approx(F.unix_micros("fetched_at"), 0.5)).first()[0]
     early = clean.where(F.unix_micros("fetched_at") <= cut)
     late = clean.where(F.unix_micros("fetched_at") > cut)
     merge_batches(spark, root, early, tz)
     merge_batches(spark, root, late, tz)
-    merge_batches(spark, root, late, tz)
     return current(spark, root)

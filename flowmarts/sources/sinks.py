@@ -76,15 +76,14 @@ def publish_tables(spark: SparkSession, marts: dict[str, DataFrame], database: s
                    prefix: str = "gold_", location: str | None = None) -> list[tuple[str, int]]:
     """Save each mart as catalog table ``database.<prefix><name>``, replacing an earlier
     table of that name and leaving other tables alone. Creates the database if missing.
-    Returns ``(table_name, rows written)`` pairs."""
+    With ``location``, the files go to one folder per table below it, which also a session
+    with a fresh catalog can replace. Returns ``(table_name, rows written)`` pairs."""
     ident = database.replace("`", "``")
-    if location:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ident}` LOCATION '{location}'")
-    else:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ident}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ident}`")
     written = []
     for name, df in marts.items():
         table = f"{database}.{prefix}{name}"
-        n = write_observed(df, lambda d, t=table: d.write.mode("overwrite").format("parquet").saveAsTable(t))
+        place = {"path": f"{location.rstrip('/')}/{prefix}{name}"} if location else {}
+        n = write_observed(df, lambda d, t=table, p=place: d.write.mode("overwrite").format("parquet").options(**p).saveAsTable(t))
         written.append((table, n))
     return written

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowmarts.operators.readings import dedupe_readings
-from flowmarts.plans import jobs, landing, refresh, upsert
-from flowmarts.plans import inputs
+from flowmarts.plans import inputs, jobs, landing, refresh, upsert
 from flowmarts.schemas import TRAFFIC_RESPONSES
 from flowmarts.sources.readers import read_bronze_json, read_calendar_json
+from flowmarts.sources.sinks import publish_tables
 
 
 def test_land_traffic_appends_batches(spark, small, tmp_root):
@@ -78,3 +78,13 @@ def test_upsert_equals_dedupe_and_reapply_is_noop(spark, small, tmp_root):
     want = dedupe_readings(clean)
     assert final.count() == want.count()
     assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
+    files = set(upsert.current(spark, tmp_root).inputFiles())
+    upsert.merge_batches(spark, tmp_root, clean)
+    assert set(upsert.current(spark, tmp_root).inputFiles()) == files
+
+
+def test_published_files_can_be_replaced_without_their_catalog(spark, tmp_root):
+    for rows in (5, 3):
+        publish_tables(spark, {"roads": spark.range(rows)}, "replaced_test", location=tmp_root)
+        assert spark.table("replaced_test.gold_roads").count() == rows
+        spark.sql("DROP TABLE replaced_test.gold_roads")
