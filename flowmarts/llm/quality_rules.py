@@ -12,6 +12,7 @@ patterns, which has at most one row for each set of rules that vote, whatever th
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from flowmarts.llm.common import free_name, saved, use_shared_folder, words_of
 
 #: Words of one repeated passage.
 WINDOW = 8
+#: Distinct words are counted in blocks of so many words, as their share falls with the length of a text.
+BLOCK = 500
 SYMBOLS = r"[#*$%&|<>]"
 #: A text with fewer words, or with a larger share of words in repeated passages, always goes.
 MIN_WORDS = 20
@@ -29,7 +32,7 @@ MAX_REPEATED_PERCENT = 30
 MIN_PROBABILITY = 0.5
 ROUNDS = 25
 SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_marks", "n_capitals",
-           "n_distinct_words"]
+           "n_distinct_words", "n_monotonous_words"]
 
 
 @dataclass(frozen=True)
@@ -51,9 +54,9 @@ RULES = (
     Rule("exclamations", -1, "$n_marks > 0.1 * $n_words"),
     Rule("capitals", -1, "$n_capitals > 0.4 * $word_chars"),
     Rule("word length", -1, "$word_chars > 15 * $n_words or $word_chars < 2 * $n_words"),
-    Rule("vocabulary", -1, "$n_distinct_words < 0.1 * least($n_words, 500)"),
+    Rule("vocabulary", -1, "$n_monotonous_words > 0.5 * $n_words"),
     Rule("ordinary prose", 1, "$n_symbols + $n_marks <= 0.04 * $n_words and $n_capitals <= 0.15 * $word_chars"
-         " and $n_distinct_words > 0.3 * least($n_words, 500)"),
+         " and $n_distinct_words > 0.3 * $n_words and $n_monotonous_words <= 0.1 * $n_words"),
 )
 
 
@@ -64,6 +67,17 @@ def _passages(hashes: str) -> Column:
         F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.slice(hashes, i, WINDOW))))
 
 
+def _blocks(hashes: str) -> Column:
+    """Number of ``words`` and of ``distinct`` words in each block of the whole text."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(BLOCK))
+    return F.transform(F.transform(starts, lambda i: F.slice(hashes, i, BLOCK)), lambda block: F.struct(
+        F.size(block).alias("words"), F.size(F.array_distinct(block)).alias("distinct")))
+
+
+def _total(items: str, count: Callable[[Column], Column]) -> Column:
+    return F.aggregate(items, F.lit(0).cast("long"), lambda total, item: total + count(item))
+
+
 def _with_repeats(df: DataFrame, passages: str, out: str) -> DataFrame:
     """Count the words covered by passages that occur twice or more in the text.
 
@@ -87,11 +101,12 @@ def with_signals(docs: DataFrame, text_col: str = "text", out: str = "signals")
     """``docs`` with a struct ``out`` of the counts the rules look at (see ``SIGNALS``). Null
     text counts as empty. An existing column ``out`` is replaced."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    words, hashes, lines, passages, repeats = (
-        free_name(docs, x) for x in ("words", "hashes", "lines", "passages", "repeats"))
+    words, hashes, lines, passages, repeats, blocks = (
+        free_name(docs, x) for x in ("words", "hashes", "lines", "passages", "repeats", "blocks"))
     df = docs.withColumns({words: words_of(text),
                            lines: F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))})
-    df = df.withColumn(hashes, F.transform(words, lambda w: F.xxhash64(w))).withColumn(passages, _passages(hashes))
+    df = df.withColumn(hashes, F.transform(words, lambda w: F.xxhash64(w))).withColumns(
+        {passages: _passages(hashes), blocks: _blocks(hashes)})
     df = _with_repeats(df, passages, repeats)
 
     def found(pattern: str) -> Column:
@@ -101,10 +116,11 @@ def with_signals(docs: DataFrame, text_col: str = "text", out: str = "signals")
         "n_words": F.size(words), "word_chars": F.length(F.array_join(words, "")), "n_symbols": found(SYMBOLS),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)), "n_repeat_words": F.col(repeats),
         "n_lines": F.size(lines), "n_marks": found("!"), "n_capitals": found(r"\p{Lu}"),
-        "n_distinct_words": F.size(F.array_distinct(F.slice(words, 1, 500))),
+        "n_distinct_words": _total(blocks, lambda b: b["distinct"]),
+        "n_monotonous_words": _total(blocks, lambda b: F.when(b["distinct"] < 0.1 * b["words"], b["words"]).otherwise(0)),
     }
     signals = F.struct(*(values[name].cast("long").alias(name) for name in SIGNALS))
-    return df.withColumn(out, signals).drop(words, hashes, lines, passages, repeats)
+    return df.withColumn(out, signals).drop(words, hashes, lines, passages, repeats, blocks)
 
 
 def fit_rules(votes: DataFrame, rules: tuple[Rule, ...] = RULES) -> list[float]:

@@ -89,6 +89,19 @@ def test_quality_counts_and_verdicts(docs):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 6
 
 
+def test_vocabulary_counts_in_the_whole_text(spark):
+    # Made-up texts: prose before monotonous words, and a long list of few values before prose.
+    draw = np.random.default_rng(4)
+    varied = [f"{WORDS[i % 20]}{i}" for i in draw.integers(0, 2000, 3000)]
+    few = [WORDS[i] for i in draw.integers(0, 10, 3000)]
+    texts = {"junk": varied[:500] + few, "clean": few[:600] + varied, "plain": varied}
+    rows = [(name, " ".join(words)) for name, words in texts.items()]
+    signalled = quality_rules.with_signals(spark.createDataFrame(rows, "name string, text string"))
+    votes = {r.name: (r.vocabulary, r.prose) for r in signalled.select("name", *(
+        rule.vote("signals").alias(rule.name.split()[-1]) for rule in quality_rules.RULES[-2:])).collect()}
+    assert votes == {"junk": (-1, 0), "clean": (0, 0), "plain": (0, 1)}
+
+
 def test_pages_are_split_into_content_and_rest():
     model = pages.page_model()
     page = ('<body><nav><ul><li><a href=/>Home</a></ul></nav><div class="cookie-notice"><p>We use cookies.</p></div>'
