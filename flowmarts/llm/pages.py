@@ -17,7 +17,7 @@ import math
 import random
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cache
 
@@ -29,8 +29,14 @@ from pyspark.sql import functions as F
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is not page text, up to their own closing tag.
-RAW = frozenset("script style noscript template textarea title iframe svg select option".split())
+#: Elements whose content is no page text. Browsers read the raw ones as plain characters up to their own closing tag, or
+#: to the end of the page; the hidden ones hold elements, and mostly end with the element around them at the latest.
+RAW = frozenset("script style noscript textarea title iframe".split())
+HIDDEN = frozenset("template svg datalist select optgroup option".split())
+#: HTML elements that cannot stand in a drawing, so that opening one ends it.
+ENDS_SVG = frozenset("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu "
+                     "meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
+TABLE = frozenset("caption table tbody tfoot thead tr td th".split())
 #: Opening one of these ends an open paragraph; a list item ends the one before it, and so on.
 SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}}
@@ -55,22 +61,67 @@ class Node:
         return " ".join(html.unescape("".join(self.pieces)).split())
 
 
+def _last(tags: list[str], *wanted: str) -> int:
+    """Place of the last of ``tags`` that is wanted, or -1."""
+    return next((i for i in range(len(tags) - 1, -1, -1) if tags[i] in wanted), -1)
+
+
+def _in_drawing(inside: list[str]) -> bool:
+    """Whether the innermost rules are those of SVG, not those of HTML."""
+    at = _last(inside, "svg", "foreignobject", "desc", "title", "select", "template")
+    return at >= 0 and inside[at] == "svg"
+
+
+def _stays_hidden(inside: list[str], tag: str, closing: bool, is_empty: bool, is_open: Callable[[str], bool]) -> bool:
+    """Follow a tag met in hidden elements; ``inside`` has the open ones, outermost first. False
+    if the tag ends them all and belongs to the page around them, where ``is_open`` looks."""
+    while inside:
+        wall = _last(inside, "select", "template")
+        in_select = wall >= 0 and inside[wall] == "select" and not _in_drawing(inside)
+        if in_select and (tag in TABLE and is_open("table") or not closing and tag in ("select", "input")):
+            del inside[wall:]
+            if tag == "select":
+                return True
+        elif closing:
+            at = _last(inside, tag)
+            if at >= max(wall, 0) or at >= 0 and tag == "template":
+                del inside[at:]
+                return True
+            if wall >= 0 or not is_open(tag):
+                return True
+            inside.clear()
+        elif _in_drawing(inside) and tag in ENDS_SVG:
+            del inside[_last(inside, "svg"):]
+        else:
+            if tag in ("option", "optgroup") and inside[-1] == "option":
+                inside.pop()
+            if not (is_empty and (tag == "svg" or _in_drawing(inside)) or tag in VOID and not _in_drawing(inside)):
+                inside.append(tag)
+            return True
+    return False
+
+
 def block_tree(page: str) -> list[Node]:
     """The blocks and text runs of a page, parents before children. Never fails: unclosed and
     stray tags are handled as browsers do, in rough."""
     nodes, open_ = [Node("", -1)], [0]
     run: Node | None = None
-    at, links = 0, 0
+    at, inline, inside = 0, Counter(), []
+
+    def is_open(tag: str) -> bool:
+        return inline[tag] > 0 or any(nodes[i].tag == tag for i in open_)
 
     def add_text(text: str) -> None:
         nonlocal run
+        if inside:
+            return
         if run is None:
             if not text.strip():
                 return
             run = Node("", open_[-1])
             nodes.append(run)
         run.pieces.append(text)
-        run.linked += len(text) if links else 0
+        run.linked += len(text) if inline["a"] else 0
 
     while match := _TAG.search(page, at):
         add_text(page[at:match.start()])
@@ -78,8 +129,16 @@ def block_tree(page: str) -> list[Node]:
         closing, tag = match[1], (match[2] or "").lower()
         if not tag:
             continue
+        if tag in RAW and not closing and not _in_drawing(inside):
+            run = None
+            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
+            at = end.end() if end else len(page)
+            continue
+        is_empty = match[3].endswith("/")
+        if inside and _stays_hidden(inside, tag, bool(closing), is_empty, is_open):
+            continue
         if tag in INLINE:
-            links = max(0, links + (-1 if closing else 1)) if tag == "a" else links
+            inline[tag] = max(0, inline[tag] + (-1 if closing else 1))
             if tag == "br":
                 add_text(" ")
             continue
@@ -88,11 +147,11 @@ def block_tree(page: str) -> list[Node]:
             depth = next((i for i in range(len(open_) - 1, 0, -1) if nodes[open_[i]].tag == tag), 0)
             if depth:
                 del open_[depth:]
-                links = 0
+                inline.clear()
             continue
-        if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+        if tag in HIDDEN:
+            if not (tag == "svg" and is_empty):
+                inside.append(tag)
             continue
         ends = SAME.get(tag, set()) | {"p"}
         if len(open_) > 1 and nodes[open_[-1]].tag in ends:

@@ -120,6 +120,23 @@ def test_pages_are_split_into_content_and_rest():
     assert right >= 0.85 * len(unseen)
 
 
+@pytest.mark.parametrize("hidden", [
+    "<datalist id=q><option>Rome<option value=b>Oslo</datalist>", "<select><option>Rome<option>Oslo</select>",
+    '<svg class="icon"/>', "<svg><title>Find</title><path d='M0'/><svg/></svg>", "<a href=/><svg><path d='M0'></a>",
+    "<svg><path d='M0'>", "<datalist><option>Rome", "<template><p>Row<template><p>Cell</template><p>Row</template>",
+    "<select><option>Rome<input name=q>", "<script>if (a</b/.c) '<p>'</script>",
+])
+def test_hidden_elements_end_where_browsers_end_them(hidden):
+    page = f"<body><header>{hidden}</header><article><h1>Title</h1><p>First part.</p><p>Second.</p></article>"
+    assert [n.text for n in pages.block_tree(page) if not n.tag and n.parent >= 0] == ["Title", "First part.", "Second."]
+    assert pages.page_model().main_text(page) == "Title\n\nFirst part.\n\nSecond."
+
+
+def test_unclosed_raw_text_runs_to_the_end():
+    for tag in ("script", "textarea", "template", "select"):
+        assert pages.page_model().main_text(f"<article><p>First part.</p><{tag}>a</article><p>b") == "First part."
+
+
 def test_personal_data():
     trees, threshold = personal_data.selector()
 
