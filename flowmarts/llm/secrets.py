@@ -10,6 +10,7 @@ stands close to it, an identifier when a secret does.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -25,9 +26,20 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _HINTS = ("pass", "secret", "token", "api")
 _IDENTIFIER = re.compile(
-    r"""\b(?:user(?:name)?|login|account|client|access|app)(?:[ _-]?(?:id|key|name))*["']?\x20?[:=]\x20?["']?([\w.@+-]{5,})""", re.I | re.A)
-_ENDPOINT = re.compile(r"""\b(?:[a-z][a-z0-9+]{1,9}://|(?:host|endpoint|server)["']?\x20?[:=]\x20?["']?)[^\s"'<>]{4,}""", re.I | re.A)
-_TOKEN = re.compile(r"(?<![\w+/=.-])(?=[\w+/=-]*[0-9])(?=[\w+/=-]*[a-z])(?=[\w+/=-]*[A-Z])[\w+/=-]{20,}(?![\w+/=-])", re.A)
+    r"""\b(?:user(?:name)?|uid|login|account|client|(?:shared[ _-]?)?access|app)(?:[ _-]?(?:id|key|name))*["']?\x20?[:=]\x20?["']?([\w.@+-]{2,})""", re.I | re.A)
+#: An address up to its query or the next setting. The user part before a host is not in it, but in groups of its own.
+_ENDPOINT = re.compile(
+    r"""\b(?:[a-z][a-z0-9+]{1,9}://(?:(?P<user>[^\s"'<>/?#:@;]*+)(?::(?P<secret>[^\s"'<>/?#;]*))?@)?"""
+    r"""|(?:host|endpoint|server)["']?\x20?[:=]\x20?["']?(?![a-z][a-z0-9+]{1,9}://)(?=[^\s"'<>;?]{4}))(?P<host>[^\s"'<>;?]+)""", re.I | re.A)
+#: A value given to a name that ends like that of a key. A bare access key is an identifier.
+_KEYED = re.compile(
+    r"""(?:(?P<plain>pwd|pass(?:word|wd|phrase)|secret|(?:shared|secret)[ _-]?access[ _-]?key)|(?<!access)(?<!access[ _-])key|pass|token|sig(?:nature)?)"""
+    r"""["']?\x20?[:=]\x20?["']?(?P<value>[^\s"'<>;&,]{3,}[^\s"'<>;&,.:?)\]}])""", re.I | re.A)
+#: Says where a secret goes, but is none: a variable, a template field or a mask.
+_BLANK = re.compile(r"\$?[{(\[].*|\$[A-Z_]+|%\w+%|[*.]+|[xX]+", re.A)
+#: A digit beside letters, or a capital after a small letter: no plain word.
+_MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[a-z].*[A-Z]")
+_TOKEN = re.compile(r"(?<![\w+/.-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]{20,}={0,2}(?![\w+/=-])", re.A)
 _PARTS = "array<struct<kind:string,role:string,start:int,end:int>>"
 
 
@@ -55,16 +67,29 @@ def text_parts(text: str | None) -> list[dict]:
         if not is_strong(start, end):
             add(kind, role, start, end)
 
-    endpoints = [m.span() for m in _ENDPOINT.finditer(text)] if "://" in text or ":" in text or "=" in text else []
-    for span in endpoints:
-        add("endpoint", "endpoint", *span)
+    taken: list[tuple[int, int]] = []
+
+    def add_free(role: str, spans: Iterable[tuple[int, int]]) -> None:
+        is_taken = overlap_test(taken)
+        fresh = [span for span in spans if not is_taken(*span)]
+        for span in fresh:
+            add_weak(f"linked_{role}", role, *span)
+        taken.extend(fresh)
+
     if ":" in text or "=" in text:
-        for m in _IDENTIFIER.finditer(text):
-            add_weak("linked_identifier", "identifier", *m.span(1))
-    in_endpoint = overlap_test(endpoints)
-    for m in _TOKEN.finditer(text):
-        if not in_endpoint(*m.span()):
-            add_weak("linked_secret", "secret", *m.span())
+        addresses = list(_ENDPOINT.finditer(text))
+        for m in addresses:
+            add("endpoint", "endpoint", *m.span("host"))
+            taken.append(m.span("host"))
+        # A random-looking user without a password is an access token.
+        is_token = [bool(m["user"] and not m["secret"] and _TOKEN.fullmatch(m["user"])) for m in addresses]
+        add_free("secret", [m.span("user" if alone else "secret") for m, alone in zip(addresses, is_token, strict=True)
+                            if alone or m["secret"] and not _BLANK.fullmatch(m["secret"])])
+        add_free("identifier", [m.span("user") for m, alone in zip(addresses, is_token, strict=True) if m["user"] and not alone])
+        add_free("secret", [m.span("value") for m in _KEYED.finditer(text)
+                            if not _BLANK.fullmatch(m["value"]) and (m["plain"] or _MIXED.search(m["value"]))])
+        add_free("identifier", [m.span(1) for m in _IDENTIFIER.finditer(text)])
+    add_free("secret", [m.span() for m in _TOKEN.finditer(text)])
     return found
 
 

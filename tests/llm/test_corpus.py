@@ -162,6 +162,26 @@ def test_secrets_need_their_other_part(spark):
     assert found == {(1, 0, "linked_identifier:10:21,linked_secret:26:50"), (2, 0, ""), (None, 0, ""), (3, 1, "assign:0:25"), (4, 0, "")}
 
 
+def reported(spark, texts):
+    """What is found in each text, as the text of each weak part by kind."""
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.secrets for r in secrets.credentials(rows).collect()}
+    return [[(s["kind"].removeprefix("linked_"), text[s["start"]:s["end"]]) for s in found[i]] for i, text in enumerate(texts)]
+
+
+def test_connection_strings_hold_all_parts(spark):
+    # Made-up credentials.
+    assert reported(spark, [
+        "postgres://app:tr0ub4dor@db.example/main", "Endpoint=sb://bus.example/;SharedAccessKeyName=app;SharedAccessKey=q7Lm+Zx/02=",
+        "get https://files.example/a?sig=Zk3Jd8Qm2L&v=1", "AccountName=store1;AccountKey=Zk3Jd8Qm2L==", "see https://files.example/a?page=2",
+        "postgres://app:${PASSWORD}@db.example/main", "https://Zk3Jd8Qm2LxP0vRt9WsYb1Nc@git.example/a",
+    ]) == [
+        [("identifier", "app"), ("secret", "tr0ub4dor")], [("identifier", "app"), ("secret", "q7Lm+Zx/02=")],
+        [("secret", "Zk3Jd8Qm2L")], [("identifier", "store1"), ("secret", "Zk3Jd8Qm2L==")], [], [],
+        [("secret", "Zk3Jd8Qm2LxP0vRt9WsYb1Nc")],
+    ]
+
+
 def test_preferences_separate_held_out_texts():
     good = np.array([classifier.text_features(prose(i, 80).encode()) for i in range(300)])
     bad = np.array([classifier.text_features((WORDS[i % 20] + " ").encode() * 80) for i in range(100)])
