@@ -39,10 +39,23 @@ _KEYED = re.compile(
 _BLANK = re.compile(r"\$?[{(\[].*|\$[A-Z_]+|%\w+%|[*.]+|[xX]+", re.A)
 #: A digit beside letters, or a capital after a small letter: no plain word.
 _MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[a-z].*[A-Z]")
-_TOKEN = re.compile(r"(?<![\w+/.-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]{20,}={0,2}(?![\w+/=-])", re.A)
+_TOKEN = re.compile(r"(?<![\w+/.-])[\w+/-]{20,}+={0,2}(?![\w+/=-])", re.A)
+_UUID = re.compile(r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
+_RUN = re.compile(r"[0-9A-Za-z]{16}")
+#: Words joined by their capitals, like names in program code.
+_JOINED_WORDS = re.compile(r"(?:[A-Z]*+[a-z]{2,}+)+[A-Z]*")
 _PARTS = "array<struct<kind:string,role:string,start:int,end:int>>"
 
 
+def looks_random(token: str) -> bool:
+    """Whether a long token may be a key: a UUID, or at least two of digits, small letters and
+    capitals. With small letters and only one more kind, it must not look like joined words."""
+    digit, small, capital = (bool(re.search(kind, token)) for kind in ("[0-9]", "[a-z]", "[A-Z]"))
+    if digit and capital or _UUID.fullmatch(token):
+        return True
+    return small and (digit or capital) and bool(_RUN.search(token)) and not _JOINED_WORDS.fullmatch(token)
+
+
 def text_parts(text: str | None) -> list[dict]:
     """Parts of credentials in one text: strong ones have one of ``KINDS``, weak ones do not."""
     text = text or ""
@@ -82,14 +95,14 @@ def text_parts(text: str | None) -> list[dict]:
             add("endpoint", "endpoint", *m.span("host"))
             taken.append(m.span("host"))
         # A random-looking user without a password is an access token.
-        is_token = [bool(m["user"] and not m["secret"] and _TOKEN.fullmatch(m["user"])) for m in addresses]
+        is_token = [bool(m["user"] and not m["secret"] and _TOKEN.fullmatch(m["user"]) and looks_random(m["user"])) for m in addresses]
         add_free("secret", [m.span("user" if alone else "secret") for m, alone in zip(addresses, is_token, strict=True)
                             if alone or m["secret"] and not _BLANK.fullmatch(m["secret"])])
         add_free("identifier", [m.span("user") for m, alone in zip(addresses, is_token, strict=True) if m["user"] and not alone])
         add_free("secret", [m.span("value") for m in _KEYED.finditer(text)
                             if not _BLANK.fullmatch(m["value"]) and (m["plain"] or _MIXED.search(m["value"]))])
         add_free("identifier", [m.span(1) for m in _IDENTIFIER.finditer(text)])
-    add_free("secret", [m.span() for m in _TOKEN.finditer(text)])
+    add_free("secret", [m.span() for m in _TOKEN.finditer(text) if looks_random(m[0])])
     return found
 
 

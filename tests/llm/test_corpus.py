@@ -182,6 +182,15 @@ def test_connection_strings_hold_all_parts(spark):
     ]
 
 
+def test_keys_of_any_make_count_beside_an_identifier(spark):
+    # Made-up credentials, and long names that are none.
+    keys = ["3f2b8c1e-90ad-4c57-b1e2-7a6d5c4b3a29", "k3jd8qm2lxp0vrt9wsyb1nc7", "MZXW6YTBOI2DGNBVGY3TQOJQ", "kQzWmXcVbNpLrTyGhJfDsAeU"]
+    names = ["state-of-the-art-2021-edition", "AbstractSingletonProxyFactoryBean", "internationalisations"]
+    found = reported(spark, [f"client_id=acme-prod-7 {x}" for x in keys + names] + [f"client_id=acme-prod-7 {x}" for x in ("pwd: hunter", "key=a1b2c3")] + keys)
+    assert found == [[("identifier", "acme-prod-7"), ("secret", x)] for x in keys] + [[]] * 3 + [
+        [("identifier", "acme-prod-7"), ("secret", x)] for x in ("hunter", "a1b2c3")] + [[]] * 4
+
+
 def test_preferences_separate_held_out_texts():
     good = np.array([classifier.text_features(prose(i, 80).encode()) for i in range(300)])
     bad = np.array([classifier.text_features((WORDS[i % 20] + " ").encode() * 80) for i in range(100)])
