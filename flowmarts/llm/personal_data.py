@@ -27,7 +27,7 @@ from flowmarts.llm.common import overlap_test
 #: Kinds found by pattern, then those that the trees select, in the order of reports.
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "written_email", "number", "iban")
-EXAMPLES = 6_000
+EXAMPLES = 12_000
 #: Share of the selected spans that has to be personal data, on examples not learned from.
 PRECISION = 0.995
 _CONTEXT = 40
@@ -42,9 +42,11 @@ _GENERATORS = {
     "written_email": re.compile(
         r"[\w.+-]{1,64}(?:\s?(?:@|[(\[{]\s?at\s?[)\]}])\s?[\w-]{1,63}(?:\s?(?:\.|[(\[{]\s?dot\s?[)\]}]|\sdot\s)\s?[\w-]{2,63}){1,4}"
         r"|\sat\s[\w-]{1,63}(?:\sdot\s[\w-]{2,63}){1,4})", re.A),
-    "number": re.compile(r"(?<![\w.])[+(]?[0-9](?:[\x20./()-]{0,2}[0-9]){6,18}(?![\w])", re.A),
     "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", re.A),
 }
+_GROUP = re.compile(r"(?<!\w)[0-9]++(?!\w)", re.A)
+_GAP = re.compile(r"[\x20./()-]{1,2}")
+_CHAIN = re.compile(r"(?:[\x20./()-]{0,2}[0-9])*+")
 _CUES = re.compile(r"\b(?:tel|phone|call|mobile|cell|fax|contact|reach|whatsapp|sms|ssn|social|security|passport|card|visa|"
                    r"mastercard|iban|bank|mail|e-mail|write|born|patient|mr|mrs|ms|name)\b", re.I | re.A)
 _OTHER = re.compile(r"\b(?:version|v|order|invoice|isbn|issn|page|pages|license|item|part|model|serial|build|ref|id|no|"
@@ -90,14 +92,43 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Every run of whole groups of digits that has 7 to 19 digits, also inside a longer run."""
+    open_: list[tuple[int, int]] = []
+    last = 0
+    for m in _GROUP.finditer(text):
+        start, end = m.span()
+        if not _GAP.fullmatch(text, last, start):
+            open_ = []
+        lead = start - (text[max(0, start - 1):start] in ("+", "("))
+        open_ = [(a, n + end - start) for a, n in [*open_, (lead, 0)] if n + end - start <= 19]
+        yield from ((a, end) for a, n in open_ if n >= 7)
+        last = end
+
+
 def candidates(text: str) -> list[tuple[str, int, int]]:
     """Spans that may be personal data in another spelling. They may overlap."""
-    kinds = []
+    kinds, numbers = [], []
     if "@" in text or "dot" in text or "at)" in text or "at]" in text:
         kinds.append("written_email")
     if _DIGIT.search(text):
-        kinds += ["number", "iban"]
-    return [(kind, *m.span()) for kind in kinds for m in _GENERATORS[kind].finditer(text)]
+        kinds.append("iban")
+        numbers = [("number", *span) for span in _numbers(text)]
+    return numbers + [(kind, *m.span()) for kind in kinds for m in _GENERATORS[kind].finditer(text)]
+
+
+def _joined(gap: str) -> int:
+    """How the nearest digit is joined to a span, from the characters between outwards: 0 not at
+    all, 1 with a space, 2 closely."""
+    marks = len(gap) - len(gap.lstrip(" ./()-+"))
+    return (1 if " " in gap[:marks] else 2) if marks and gap[marks:marks + 1] in tuple("0123456789") else 0
+
+
+def _divides(text: str, start: int, end: int, size: int) -> bool:
+    """Whether the digits that go on before and after a span of ``size`` digits are whole multiples
+    of it, as in a list of numbers of one form."""
+    around = text[max(0, start - 200):start][::-1], text[end:end + 200]
+    return size > 0 and all(len(_DIGIT.findall(_CHAIN.match(x)[0])) % size == 0 for x in around)
 
 
 def features(text: str, kind: str, start: int, end: int) -> list[float]:
@@ -115,7 +146,8 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
         bool(re.search(r"\Wat\W", span)) + 2 * bool(re.search(r"\Wdot\W", span)), bool(re.search(r"[(\[{]", span)),
         bool(re.match(r"(?:19|20)[0-9]{2}", span)) + 2 * bool(re.search(r"(?:19|20)[0-9]{2}$", span)),
         len(before) - cues[-1].end() if cues else 99, len(before) - others[-1].end() if others else 99,
-        bool(_CUES.search(after)),
+        bool(_CUES.search(after)), _joined(before[:-4:-1]), _joined(after[:3]),
+        _divides(text, start, end, len(digits)),
     ]
 
 
@@ -126,8 +158,9 @@ def _iban(draw: random.Random) -> str:
     return draw.choice([plain, " ".join(plain[i:i + 4] for i in range(0, len(plain), 4))])
 
 
-def examples(count: int = EXAMPLES, seed: int = 3) -> Iterator[tuple[str, int, int, bool]]:
-    """Made-up texts with one value each: (text, start, end, whether it is personal data)."""
+def examples(count: int = EXAMPLES, seed: int = 3) -> Iterator[tuple[str, set[tuple[int, int]]]]:
+    """Made-up texts with one value, a list of values, or a value after another number, and the
+    places of the personal data in them."""
     draw = random.Random(seed)
     personal = ["(###) ###-####", "###-###-####", "###.###.####", "0## ### ####", "0# ## ## ## ##", "0### #######",
                 "0###/#######", "###-##-####", "#### #### #### ####", "####.####.####.####", "NAME (at) NAME.com",
@@ -144,23 +177,30 @@ def examples(count: int = EXAMPLES, seed: int = 3) -> Iterator[tuple[str, int, i
     for _ in range(count):
         is_personal = draw.random() < 0.5
         form = draw.choice(personal if is_personal else neutral)
-        value = _iban(draw) if form == "IBAN" else re.sub("NAME", lambda _: word(), re.sub("#", lambda _: draw.choice("0123456789"), form))
-        cue = [draw.choice(cues[is_personal])] if draw.random() < 0.7 else []
-        before = " ".join([*(word() for _ in range(draw.randint(0, 6))), *cue, ""])
-        yield f"{before}{value} {word()} {word()}", len(before), len(before) + len(value), is_personal
+        kind = draw.random()
+        text = " ".join([*(word() for _ in range(draw.randint(0, 6))), *([draw.choice(cues[is_personal])] if draw.random() < 0.7 else []), ""])
+        if 0.3 < kind < 0.45:
+            text += f"{draw.choice([draw.randint(1, 99), draw.randint(1950, 2040)])} "
+        places = set()
+        for i in range(draw.randint(2, 4) if kind < 0.3 else 1):
+            value = _iban(draw) if form == "IBAN" else re.sub("NAME", lambda _: word(), re.sub("#", lambda _: draw.choice("0123456789"), form))
+            text += draw.choice([" ", " ", ", ", " / "]) if i else ""
+            places.add((len(text), len(text) + len(value)))
+            text += value
+        yield f"{text} {word()} {word()}", places if is_personal else set()
 
 
 @cache
 def selector() -> tuple[BoostedTrees, float]:
     """Trees and threshold, learned on two thirds of the examples and calibrated on the rest."""
-    rows, labels = [], []
-    for text, start, end, is_personal in examples():
-        for kind, a, b in candidates(text):
-            if a < end and start < b:
-                rows.append(features(text, kind, a, b))
-                labels.append(is_personal)
+    rows, labels, owners = [], [], []
+    for owner, (text, places) in enumerate(examples()):
+        for kind, start, end in candidates(text):
+            rows.append(features(text, kind, start, end))
+            labels.append((start, end) in places)
+            owners.append(owner)
     x, y = np.array(rows, float), np.array(labels, float)
-    held_out = np.arange(len(x)) % 3 == 0
+    held_out = np.array(owners) % 3 == 0
     trees = BoostedTrees(x[~held_out], y[~held_out])
     chance = trees.chance(x[held_out])
     order = np.argsort(-chance)
