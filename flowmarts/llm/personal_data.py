@@ -34,16 +34,15 @@ _CONTEXT = 40
 
 _DIGIT = re.compile("[0-9]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_NAME = "".join(_LOCAL - {"%"})
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_GENERATORS = {
-    "written_email": re.compile(
-        r"[\w.+-]{1,64}(?:\s?(?:@|[(\[{]\s?at\s?[)\]}])\s?[\w-]{1,63}(?:\s?(?:\.|[(\[{]\s?dot\s?[)\]}]|\sdot\s)\s?[\w-]{2,63}){1,4}"
-        r"|\sat\s[\w-]{1,63}(?:\sdot\s[\w-]{2,63}){1,4})", re.A),
-    "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", re.A),
-}
+_AT = re.compile(r"@|[(\[{]\s?[Aa][Tt]\s?[)\]}]|\s[Aa][Tt](?=\s)")
+_WRITTEN_DOMAIN = re.compile(r"\s?[\w-]{1,63}(?:\s?(?:\.|[(\[{]\s?dot\s?[)\]}]|\sdot\s)\s?[\w-]{2,63}){1,4}", re.I | re.A)
+_SPOKEN_DOMAIN = re.compile(r"\s[\w-]{1,63}(?:\sdot\s[\w-]{2,63}){1,4}", re.I | re.A)
+_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", re.A)
 _GROUP = re.compile(r"(?<!\w)[0-9]++(?!\w)", re.A)
 _GAP = re.compile(r"[\x20./()-]{1,2}")
 _CHAIN = re.compile(r"(?:[\x20./()-]{0,2}[0-9])*+")
@@ -92,6 +91,19 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _written_emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses with their signs spelled out or set apart, in any case. Goes from one "at" to the
+    next, so other text costs little."""
+    for m in _AT.finditer(text):
+        domain = (_SPOKEN_DOMAIN if m[0][0].isspace() else _WRITTEN_DOMAIN).match(text, m.end())
+        if domain:
+            end = m.start() - (not m[0][0].isspace() and text[max(0, m.start() - 1):m.start()].isspace())
+            name = text[max(0, end - 64):end]
+            length = len(name) - len(name.rstrip(_NAME))
+            if length:
+                yield end - length, domain.end()
+
+
 def _numbers(text: str) -> Iterator[tuple[int, int]]:
     """Every run of whole groups of digits that has 7 to 19 digits, also inside a longer run."""
     open_: list[tuple[int, int]] = []
@@ -108,13 +120,11 @@ def _numbers(text: str) -> Iterator[tuple[int, int]]:
 
 def candidates(text: str) -> list[tuple[str, int, int]]:
     """Spans that may be personal data in another spelling. They may overlap."""
-    kinds, numbers = [], []
-    if "@" in text or "dot" in text or "at)" in text or "at]" in text:
-        kinds.append("written_email")
+    found = [("written_email", *span) for span in _written_emails(text)]
     if _DIGIT.search(text):
-        kinds.append("iban")
-        numbers = [("number", *span) for span in _numbers(text)]
-    return numbers + [(kind, *m.span()) for kind in kinds for m in _GENERATORS[kind].finditer(text)]
+        found += [("number", *span) for span in _numbers(text)]
+        found += [("iban", *m.span()) for m in _IBAN.finditer(text)]
+    return found
 
 
 def _joined(gap: str) -> int:
@@ -143,7 +153,7 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
         groups[0] if groups else 0, groups[-1] if groups else 0, span.count("."), span.count("-"), span.count("/"),
         span.count(" "), span.count("("), span.startswith(("+", "(", "0")), len(digits) > 12 and luhn(digits),
         kind == "iban" and int("".join(str(int(c, 36)) for c in shifted)) % 97 == 1,
-        bool(re.search(r"\Wat\W", span)) + 2 * bool(re.search(r"\Wdot\W", span)), bool(re.search(r"[(\[{]", span)),
+        bool(re.search(r"\Wat\W", span, re.I)) + 2 * bool(re.search(r"\Wdot\W", span, re.I)), bool(re.search(r"[(\[{]", span)),
         bool(re.match(r"(?:19|20)[0-9]{2}", span)) + 2 * bool(re.search(r"(?:19|20)[0-9]{2}$", span)),
         len(before) - cues[-1].end() if cues else 99, len(before) - others[-1].end() if others else 99,
         bool(_CUES.search(after)), _joined(before[:-4:-1]), _joined(after[:3]),

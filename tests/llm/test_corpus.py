@@ -149,6 +149,8 @@ def test_personal_data():
     assert ("email", "a@b.example") in found("mail a@b.example now")
     assert ("card", "4111-1111-1111-1111") in found("card 4111-1111-1111-1111.")
     assert found("write to jane at corp dot org") == [("written_email", "jane at corp dot org")]
+    for address in ("jane {at} corp.com", "jane ( at ) corp.com", "jane (AT) corp (DOT) com", "jane AT corp DOT org"):
+        assert found(f"write to {address}") == [("written_email", address)]
     assert found("call 555-123-4567 555-987-6543") == [("number", "555-123-4567"), ("number", "555-987-6543")]
     assert found("tel. 06 12 34 56 78 07 22 33 44 55") == [("number", "06 12 34 56 78"), ("number", "07 22 33 44 55")]
     assert found("call 2021 555-123-4567 now") == [("number", "555-123-4567")]
