@@ -10,7 +10,7 @@ is the quantile of the worths that matches the share of bad texts among the labe
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import eq
 
 import numpy as np
@@ -59,11 +59,14 @@ class WorthModel:
     weights: tuple[float, ...]
     threshold: float
 
+    def worth(self, features: str | Column) -> Column:
+        """The weighted sum of the features."""
+        values = F.col(features) if isinstance(features, str) else features
+        return sum((F.get(values, F.lit(i)) * w for i, w in enumerate(self.weights)), F.lit(0.0))
+
     def score(self, features: str | Column) -> Column:
         """0 to 1, growing with the worth; ``ACCEPT`` at the threshold."""
-        values = F.col(features) if isinstance(features, str) else features
-        worth = sum((F.get(values, F.lit(i)) * w for i, w in enumerate(self.weights)), F.lit(0.0))
-        return 1 / (1 + F.exp(F.lit(self.threshold - math.log(ACCEPT / (1 - ACCEPT))) - worth))
+        return 1 / (1 + F.exp(F.lit(self.threshold - math.log(ACCEPT / (1 - ACCEPT))) - self.worth(features)))
 
 
 def fit_preferences(features: np.ndarray, good: np.ndarray, seed: int = 7) -> WorthModel:
@@ -90,14 +93,38 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, seed: int = 7) -> Wo
     return WorthModel(tuple((weights / scale).tolist()), float((worth[cut - 1] + worth[cut]) / 2))
 
 
+def accepting_threshold(labelled: DataFrame, model: WorthModel) -> float:
+    """The worth that rejects as many of all ``labelled`` rows as are labelled bad, midway between
+    the last rejected and the first accepted one.
+
+    Approximate quantiles give a narrow range around it, and only the worths in there are ranked.
+    """
+    rated = labelled.select(model.worth("features").alias("worth"), "good")
+    total, bad = rated.agg(F.count(F.lit(1)), F.count_if(F.col("good") != 1)).first()
+    if bad in (0, total):
+        return model.threshold
+    accuracy = 10_000
+    low, high = rated.agg(F.percentile_approx(
+        "worth", [max(bad / total - 4 / accuracy, 0.0), min(bad / total + 4 / accuracy, 1.0)], accuracy)).first()[0]
+    below = rated.where(F.col("worth") < low).count()
+    near = sorted(rated.where(F.col("worth").between(low, high)).groupBy("worth").agg(F.count(F.lit(1)).alias("n")).collect())
+    ends = below + np.cumsum([row.n for row in near])
+    rejected, accepted = (near[i].worth for i in np.searchsorted(ends, [bad - 1, bad], side="right"))
+    return (rejected + accepted) / 2
+
+
 def learn_from(featured: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality") -> WorthModel:
-    """Learn from at most ``MAX_LABELLED`` labelled rows, picked by a hash of their id. Rows with
-    a null id or label are left out; an id with several labels counts as its lowest."""
+    """Learn the weights from at most ``MAX_LABELLED`` labelled rows, picked by a hash of their
+    id, and the threshold from all of them. Rows with a null id or label are left out; an id with
+    several labels counts as its lowest."""
+    use_shared_folder(featured.sparkSession)
     known = labels.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min(label_col).alias("good"))
-    rows = (featured.join(known.where(F.col("good").isNotNull()), id_col)
-            .select("features", "good", F.xxhash64(id_col).alias("h")).orderBy("h").limit(MAX_LABELLED).toPandas())
+    labelled = featured.join(known.where(F.col("good").isNotNull()), id_col).select(
+        "features", "good", F.xxhash64(id_col).alias("h")).checkpoint()
+    rows = labelled.orderBy("h").limit(MAX_LABELLED).toPandas()
     features = np.array(rows["features"].tolist(), float).reshape(len(rows), len(FEATURES))
-    return fit_preferences(features, rows["good"].to_numpy() == 1)
+    model = fit_preferences(features, rows["good"].to_numpy() == 1)
+    return replace(model, threshold=accepting_threshold(labelled, model))
 
 
 def is_held_out(id_col: str = "doc_id") -> Column:

@@ -204,6 +204,18 @@ def test_preferences_separate_held_out_texts():
     assert ((worth >= model.threshold) == (np.arange(140) < 100)).all()
 
 
+def test_threshold_counts_all_labels(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "MAX_LABELLED", 60)
+    draw = np.random.default_rng(2)
+    features = draw.normal(size=(900, len(classifier.FEATURES)))
+    good = (features[:, 0] + draw.normal(size=900) > 0.4).astype(int)
+    featured = spark.createDataFrame(list(enumerate(features.tolist())), "doc_id long, features array<double>")
+    labels = spark.createDataFrame(list(enumerate(good.tolist())), "doc_id long, quality int")
+    model = classifier.learn_from(featured, labels)
+    assert np.count_nonzero(features @ np.array(model.weights) >= model.threshold) == good.sum()
+    assert classifier.learn_from(featured, labels.limit(0)).threshold == 0
+
+
 def test_leaks_match_set_containment(spark, docs):
     items = [(1, " ".join(prose(9, 30_000).split()[20_000:20_030])), (2, " ".join(prose(3, 63).split()[10:40]) + " changed"),
              (3, prose(999, 40)), (4, None), (5, ""), (6, "over the")]
