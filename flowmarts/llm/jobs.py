@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowmarts.llm import (
     classifier,
     decontamination,
+    fill_middle,
     mixing,
     pages,
     personal_data,
     quality_rules,
+    repeated_lines,
     secrets,
     simhash,
     tokens,
@@ -63,3 +66,17 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words taken from every document when sources are mixed to their target weights."""
     return mixing.document_shares(read_table(spark, tables_dir, "documents"))
+
+
+def middle_filling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for learning to fill in its middle, with digests of the
+    result and of the text restored from it."""
+    docs = read_table(spark, tables_dir, "documents")
+    made = docs.select("doc_id", fill_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("made")).select("doc_id", "made.*")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line counts of every document, and the digest of its text without lines that many share."""
+    return repeated_lines.line_report(read_table(spark, tables_dir, "documents"))
