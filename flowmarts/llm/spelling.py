@@ -38,6 +38,8 @@ BITS_PER_WORD = 24
 BLOCKS_AT_ONCE = 1 << 23
 #: Blocks that one task fills.
 _PAGE = 1 << 13
+#: Words whose edits one task looks up.
+_TASK_WORDS = 50_000
 #: Letters of words that are looked at together.
 _AT_ONCE = 1 << 17
 
@@ -171,6 +173,7 @@ def near_words(words: DataFrame) -> DataFrame:
     spark = words.sparkSession
     lengths = {r[0]: r[1] for r in words.groupBy(F.length("word")).count().collect()}
     shards, found = Shards(lengths), None
+    spread = words.select("word").repartition(sum(lengths.values()) // _TASK_WORDS + 1, "word")
 
     def finder(first: int):
         stretch = spark.sparkContext.broadcast(_filled_pages(words, shards, first))
@@ -190,7 +193,7 @@ def near_words(words: DataFrame) -> DataFrame:
         return find
 
     for first in range(0, shards.total, BLOCKS_AT_ONCE):
-        some = words.select("word").mapInPandas(finder(first), "word string, near string")
+        some = spread.mapInPandas(finder(first), "word string, near string")
         found = some if found is None else found.unionAll(some)
     if found is None:
         return words.select("word", F.col("word").alias("near")).limit(0)
