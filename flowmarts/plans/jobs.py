@@ -16,6 +16,7 @@ from flowmarts.functions.temporal import local_time
 from flowmarts.functions.text import with_label_key
 from flowmarts.operators import approx as A
 from flowmarts.operators import city as C
+from flowmarts.operators import congestion as J
 from flowmarts.operators import marts as M
 from flowmarts.operators import periods as P
 from flowmarts.operators import quality as Q
@@ -458,6 +459,18 @@ def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.congestion_episodes(inputs.deduped(spark, tables_dir))
 
 
+def congestion_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where congestion moves: how often it follows or precedes congestion at the nearest sensors."""
+    neighbours = J.sensor_neighbours(S.sensor_positions(inputs.bronze(spark, tables_dir)))
+    return J.congestion_spread(congestion_episodes(spark, tables_dir), neighbours)
+
+
+def traffic_jams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole traffic jams: where each began, how long it lasted and how far it reached."""
+    positions = S.sensor_positions(inputs.bronze(spark, tables_dir)).checkpoint()
+    return J.traffic_jams(congestion_episodes(spark, tables_dir), J.sensor_neighbours(positions), positions)
+
+
 def gap_fill_interpolation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.gap_fill_interpolation(inputs.deduped(spark, tables_dir))
 

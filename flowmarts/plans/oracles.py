@@ -427,6 +427,29 @@ SELECT sensor_id, {_utc('min(ts)')} AS episode_start, {_utc('max(ts)')} AS episo
        avg(flow) AS avg_flow, max(occupancy) AS max_occupancy
 FROM s GROUP BY sensor_id, run"""
 
+_POSITIONS = """pos AS (
+  SELECT iu_ac AS sensor_id,
+         arg_min(geo_point_2d, (-epoch_us(fetched_at), geo_point_2d.lon, geo_point_2d.lat)) AS p
+  FROM road_readings
+  WHERE iu_ac IS NOT NULL AND geo_point_2d.lon IS NOT NULL AND geo_point_2d.lat IS NOT NULL
+  GROUP BY iu_ac)"""
+
+CONGESTION_SPREAD = f"""WITH {_POSITIONS},
+far AS (
+  SELECT a.sensor_id, b.sensor_id AS neighbour_id,
+         2 * 6371.0088 * asin(least(1.0, sqrt(pow(sin((radians(b.p.lat) - radians(a.p.lat)) / 2), 2)
+           + cos(radians(a.p.lat)) * cos(radians(b.p.lat)) * pow(sin((radians(b.p.lon) - radians(a.p.lon)) / 2), 2)))) AS distance_km
+  FROM pos a JOIN pos b ON a.sensor_id <> b.sensor_id),
+near AS (SELECT * FROM far WHERE distance_km <= 1
+         QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY round(distance_km, 9), neighbour_id) <= 5),
+ep AS ({CONGESTION_EPISODES})
+SELECT sensor_id, neighbour_id, distance_km, count(episode_start) AS n_episodes,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM ep o WHERE o.sensor_id = neighbour_id AND o.episode_start > x.episode_start
+                                        AND o.episode_start <= x.episode_start + INTERVAL 2 HOUR)) AS n_followed,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM ep o WHERE o.sensor_id = neighbour_id AND o.episode_start < x.episode_start
+                                        AND o.episode_start >= x.episode_start - INTERVAL 2 HOUR)) AS n_preceded
+FROM (SELECT near.*, ep.episode_start FROM near LEFT JOIN ep USING (sensor_id)) x GROUP BY ALL"""
+
 GAP_FILL_INTERPOLATION = f"""WITH {TYPED},
 o AS (SELECT sensor_id, {_floor_hour('ts')} AS hour_ts, avg(flow) AS flow FROM dedup GROUP BY ALL),
 span AS (SELECT sensor_id, min(hour_ts) AS a, max(hour_ts) AS b FROM o GROUP BY sensor_id),
