@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowmarts import CITY_TZ
 from flowmarts.functions.temporal import DATE_ONLY, local_date, local_midnight, parse_bound
-from flowmarts.operators.joins import DEFAULT_BROADCAST_ROWS, match_intervals
+from flowmarts.operators.joins import count_intervals, match_intervals
 
 CALENDAR_COLUMNS = ["description", "population", "start_date", "end_date", "location", "zones", "annee_scolaire"]
 
@@ -88,48 +88,32 @@ def instant_totals(readings: DataFrame) -> DataFrame:
     return readings.groupBy("ts").agg(F.sum("flow").alias("_s"), F.count(F.lit(1)).alias("_c"))
 
 
-def flow_by_holiday(readings: DataFrame, periods: DataFrame,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def flow_by_holiday(readings: DataFrame, periods: DataFrame) -> DataFrame:
     """Mean flow per value of ``start <= ts <= end`` over every (reading, period) pair, the
     flag being three-valued. A reading counts once per period, so holiday readings also
-    weigh on ``false`` through the periods they are not in. No periods, no rows.
-
-    Pairs are never materialised: per distinct instant, the periods giving ``true`` or
-    ``null`` are counted with a range join, and ``false`` is the remainder of the period
-    count.
-    """
-    totals = instant_totals(readings)
-    keys = totals.select("ts").where(F.col("ts").isNotNull())
-    p = periods.select("starts_at", "ends_at")
-    hits = (match_intervals(keys, "ts", p, "starts_at", "ends_at", max_broadcast_rows)
-            .groupBy("ts").agg(
-                F.count(F.when(F.col("starts_at").isNotNull() & F.col("ends_at").isNotNull(), 1)).alias("_t"),
-                F.count(F.when(F.col("starts_at").isNull() | F.col("ends_at").isNull(), 1)).alias("_u")))
-    n_periods = p.select(F.count(F.lit(1))).scalar()
-    hits = hits.withColumnRenamed("ts", "_hts")
-    j = totals.join(hits, totals["ts"].eqNullSafe(hits["_hts"]), "left").drop("_hts")
-    t = F.coalesce(F.col("_t"), F.lit(0))
-    u = F.when(F.col("ts").isNull(), n_periods).otherwise(F.coalesce(F.col("_u"), F.lit(0)))
-    f = F.when(F.col("ts").isNull(), F.lit(0)).otherwise(n_periods - t - u)
-    weighted = j.select(F.explode(F.array(
-        F.struct(F.lit(True).alias("in_period"), (F.col("_s") * t).alias("s"), (F.col("_c") * t).alias("c")),
-        F.struct(F.lit(False).alias("in_period"), (F.col("_s") * f).alias("s"), (F.col("_c") * f).alias("c")),
-        F.struct(F.lit(None).cast("boolean").alias("in_period"), (F.col("_s") * u).alias("s"),
-                 (F.col("_c") * u).alias("c")))).alias("w")).select("w.*")
+    weigh on ``false`` through the periods they are not in. No periods, no rows."""
+    return flow_by_holiday_totals(instant_totals(readings), periods)
+
+
+def flow_by_holiday_totals(totals: DataFrame, periods: DataFrame) -> DataFrame:
+    """:func:`flow_by_holiday` from the readings' :func:`instant_totals`. Pairs are never
+    materialised: each instant counts with the number of periods that give each flag."""
+    counted = count_intervals(totals, "ts", periods.select("starts_at", "ends_at"), "starts_at", "ends_at")
+    yes, unknown = F.col("n_inside"), F.col("n_undecided")
+    times = {True: yes, False: periods.select(F.count(F.lit(1))).scalar() - yes - unknown, None: unknown}
+    weighted = counted.select(F.inline(F.array(*[
+        F.struct(F.lit(flag).cast("boolean").alias("in_period"), (F.col("_s") * n).alias("s"), (F.col("_c") * n).alias("c"))
+        for flag, n in times.items()])))
     return (weighted.groupBy("in_period").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
             .where(F.col("c") > 0).select("in_period", (F.col("s") / F.col("c")).alias("avg_flow")))
 
 
-def instant_flags(readings: DataFrame, periods: DataFrame,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Per distinct instant of ``readings``: ``in_period`` true when some period with both
-    bounds and ``start <= end`` contains it, else false (null for a null instant)."""
-    keys = readings.select("ts").where(F.col("ts").isNotNull()).distinct()
-    p = periods.where(F.col("starts_at").isNotNull() & F.col("ends_at").isNotNull()
-                      & (F.col("starts_at") <= F.col("ends_at"))).select("starts_at", "ends_at")
-    inside = match_intervals(keys, "ts", p, "starts_at", "ends_at", max_broadcast_rows).select("ts").distinct()
-    return (keys.join(inside.withColumn("_hit", F.lit(True)), "ts", "left")
-            .select("ts", F.coalesce("_hit", F.lit(False)).alias("in_period")))
+def _flagged(instants: DataFrame, periods: DataFrame) -> DataFrame:
+    """``instants`` with ``in_period``: true when some period with both bounds and ``start <= end``
+    contains ``ts``, else false; null for a null ``ts``."""
+    counted = count_intervals(instants, "ts", periods.select("starts_at", "ends_at"), "starts_at", "ends_at")
+    flag = F.when(F.col("ts").isNotNull(), F.col("n_inside") > 0)
+    return counted.withColumn("in_period", flag).drop("n_inside", "n_undecided")
 
 
 def in_interval(ts: str, starts_at: str, ends_at: str) -> F.Column:
@@ -137,31 +121,31 @@ def in_interval(ts: str, starts_at: str, ends_at: str) -> F.Column:
     return F.col(ts).between(F.col(starts_at), F.col(ends_at))
 
 
-def with_in_period(readings: DataFrame, periods: DataFrame,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def instant_flags(readings: DataFrame, periods: DataFrame) -> DataFrame:
+    """``in_period`` of each distinct instant of ``readings``."""
+    return _flagged(readings.select("ts").where(F.col("ts").isNotNull()).distinct(), periods)
+
+
+def with_in_period(readings: DataFrame, periods: DataFrame) -> DataFrame:
     """Readings plus ``in_period`` (each reading counted once; null for a null time). The
     flag table has one row per distinct instant and is joined back on ``ts``."""
-    flags = instant_flags(readings, periods, max_broadcast_rows).withColumnRenamed("ts", "_fts")
+    flags = instant_flags(readings, periods).withColumnRenamed("ts", "_fts")
     return readings.join(flags, readings["ts"] == flags["_fts"], "left").drop("_fts")
 
 
 def flow_by_holiday_once(readings: DataFrame, periods: DataFrame) -> DataFrame:
     """Mean flow and count of readings inside / outside the periods, each reading once."""
-    totals = instant_totals(readings)
-    flags = instant_flags(readings, periods).withColumnRenamed("ts", "_fts")
-    j = totals.join(flags, totals["ts"] == flags["_fts"], "left")
-    return j.groupBy("in_period").agg((F.sum("_s") / F.sum("_c")).alias("avg_flow"),
-                                      F.sum("_c").alias("n_readings"))
+    return _flagged(instant_totals(readings), periods).groupBy("in_period").agg(
+        (F.sum("_s") / F.sum("_c")).alias("avg_flow"), F.sum("_c").alias("n_readings"))
 
 
-def flow_by_period(readings: DataFrame, periods: DataFrame,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def flow_by_period(readings: DataFrame, periods: DataFrame) -> DataFrame:
     """Mean flow and count of the readings of each distinct period (description and
     bounds); a reading belongs to every period containing it."""
     totals = instant_totals(readings).where(F.col("ts").isNotNull())
     p = (periods.where(F.col("starts_at").isNotNull() & F.col("ends_at").isNotNull())
          .select("period", "starts_at", "ends_at").distinct())
-    j = match_intervals(totals, "ts", p, "starts_at", "ends_at", max_broadcast_rows)
+    j = match_intervals(totals, "ts", p, "starts_at", "ends_at")
     return j.groupBy("period", "starts_at", "ends_at").agg(
         (F.sum("_s") / F.sum("_c")).alias("avg_flow"), F.sum("_c").alias("n_readings"))
 

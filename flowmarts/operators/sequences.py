@@ -1,11 +1,7 @@
-"""Ordered per-key scans (previous row, run numbering) that never put one key's whole
-history into one task.
+"""Ordered scans over a whole table that never put all of it into one task.
 
-A window partitioned by sensor alone sends all of a busy sensor's rows to one task. Here
-rows are windowed per (key, bucket) — a bucket being a UTC day or hour of the order
-column — and the only per-key window runs over the small table of bucket summaries:
-each bucket learns the last row of the previous non-empty bucket and how many runs
-started before it. This is the classic two-level (blocked) scan.
+Rows are windowed per bucket (a UTC day of the time column), and one window over the small table
+of bucket summaries carries the result from bucket to bucket.
 """
 
 from __future__ import annotations
@@ -13,57 +9,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_US = 86_400_000_000
 HOUR_US = 3_600_000_000
+DAY_US = 24 * HOUR_US
 
 
-def time_bucket(ts: str, width_us: int = DAY_US) -> Column:
-    """Integer bucket of an instant (UTC days by default)."""
-    return F.floor(F.unix_micros(F.col(ts)) / width_us)
+def time_bucket(ts: str) -> Column:
+    """UTC day of an instant, as a number."""
+    return F.floor(F.unix_micros(F.col(ts)) / DAY_US)
 
 
-def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str], bucket: Column,
-                  prefix: str = "prev_") -> DataFrame:
-    """Add ``prefix + c`` for each ``c`` in ``cols``: the value on the previous row of the
-    same ``key`` in the total order ``order`` (null on the key's first row).
+def running_sums(df: DataFrame, order: list[str], values: list[str], bucket: Column) -> DataFrame:
+    """Replace each of ``values`` by its sum over all rows up to this one in ``order``.
 
-    ``bucket`` must be non-decreasing along ``order`` within a key (e.g. the day of the
-    leading time column).
+    ``bucket`` must be non-decreasing along ``order``.
     """
     b = df.withColumn("_b", bucket)
-    w = Window.partitionBy(key, "_b").orderBy(*order)
-    local = b.select("*", F.row_number().over(w).alias("_rn"),
-                     *[F.lag(c).over(w).alias(f"_lag_{c}") for c in cols])
-    last = (b.groupBy(F.col(key).alias("_k"), F.col("_b").alias("_kb"))
-             .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_last")))
-    wb = Window.partitionBy("_k").orderBy("_kb")
-    carry = last.select("_k", "_kb", F.lag("_last").over(wb).alias("_carry"))
-    j = local.join(carry, (local[key] == carry["_k"]) & (local["_b"] == carry["_kb"]), "left")
-    prev = [F.when(F.col("_rn") == 1, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}")).alias(prefix + c)
-            for c in cols]
-    return j.select(*df.columns, *prev)
-
-
-def number_runs(df: DataFrame, key: str, order: list[str], start: str | dict[str, str], bucket: Column,
-                name: str = "run_id") -> DataFrame:
-    """Add the running count of rows with a true flag, per ``key`` in ``order``: with
-    ``start`` a column name, as ``name`` (the id of the run each row belongs to; rows
-    before the first start get 0); with ``start`` a mapping ``{output: flag column}``,
-    one running count per entry, all in the same pass."""
-    starts = {name: start} if isinstance(start, str) else dict(start)
-    b = df.withColumn("_b", bucket)
-    for i, flag in enumerate(starts.values()):
-        b = b.withColumn(f"_s{i}", F.col(flag).cast("long"))
-    w = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = b.select("*", *[F.sum(f"_s{i}").over(w).alias(f"_cum{i}") for i in range(len(starts))])
-    per = b.groupBy(F.col(key).alias("_k"), F.col("_b").alias("_kb")).agg(
-        *[F.sum(f"_s{i}").alias(f"_n{i}") for i in range(len(starts))])
-    wb = Window.partitionBy("_k").orderBy("_kb").rowsBetween(Window.unboundedPreceding, -1)
-    offs = per.select("_k", "_kb", *[F.coalesce(F.sum(f"_n{i}").over(wb), F.lit(0)).alias(f"_off{i}")
-                                     for i in range(len(starts))])
-    j = local.join(offs, (local[key] == offs["_k"]) & (local["_b"] == offs["_kb"]), "left")
-    return j.select(*df.columns, *[(F.col(f"_off{i}") + F.col(f"_cum{i}")).alias(out)
-                                   for i, out in enumerate(starts)])
+    upto = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("_bb").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = b.groupBy(F.col("_b").alias("_bb")).agg(*[F.sum(v).alias(v) for v in values])
+    carried = blocks.select("_bb", *[F.sum(v).over(before).alias(f"_carry_{v}") for v in values])
+    local = b.withColumns({v: F.sum(v).over(upto) for v in values})
+    joined = local.join(carried, F.col("_b").eqNullSafe(F.col("_bb")))
+    return joined.withColumns({v: F.coalesce(f"_carry_{v}", F.lit(0)) + F.coalesce(v, F.lit(0)) for v in values}).select(df.columns)
 
 
 def exclusive_prefix_max(df: DataFrame, order: list[str], value: str, bucket: Column,
