@@ -34,6 +34,27 @@ def segment_ranking(readings: DataFrame, sort: bool = True) -> DataFrame:
     return out.orderBy(F.col("avg_flow").desc(), F.col("segment").asc_nulls_first()) if sort else out
 
 
+def segment_hour_totals(readings: DataFrame) -> DataFrame:
+    """Readings reduced per segment and local hour to sums that can be added up: flow (``_s``) and
+    rows (``_c``), occupancy (``_so``) and rows that have one (``_co``)."""
+    return readings.groupBy("segment", "hour_of_day").agg(
+        F.sum("flow").alias("_s"), F.count(F.lit(1)).alias("_c"), F.sum("occupancy").alias("_so"), F.count("occupancy").alias("_co"))
+
+
+def profile_from_totals(totals: DataFrame) -> DataFrame:
+    """:func:`hourly_profile` from the readings' :func:`segment_hour_totals`."""
+    return totals.select("segment", "hour_of_day", (F.col("_s") / F.col("_c")).alias("avg_flow"),
+                         F.when(F.col("_co") > 0, F.col("_so") / F.col("_co")).alias("avg_occupancy"),
+                         F.col("_c").alias("n_readings")).orderBy(
+        F.col("segment").asc_nulls_first(), F.col("hour_of_day").asc_nulls_first())
+
+
+def ranking_from_totals(totals: DataFrame) -> DataFrame:
+    """:func:`segment_ranking` from the readings' :func:`segment_hour_totals`."""
+    return totals.groupBy("segment").agg((F.sum("_s") / F.sum("_c")).alias("avg_flow")).orderBy(
+        F.col("avg_flow").desc(), F.col("segment").asc_nulls_first())
+
+
 def top_segments(ranking: DataFrame, k: int = 10) -> DataFrame:
     """First ``k`` segments of the ranking order, numbered 1..k (a distributed top-k)."""
     top = ranking.orderBy(F.col("avg_flow").desc(), F.col("segment").asc_nulls_first()).limit(k)

@@ -151,14 +151,23 @@ def hour_totals(readings: DataFrame) -> DataFrame:
         F.sum("flow").alias("_s"), F.count(F.lit(1)).alias("_c"))
 
 
+def hours_of_instants(totals: DataFrame) -> DataFrame:
+    """:func:`hour_totals` from the flow sum and count of each instant."""
+    return totals.groupBy(floor_hour("ts").alias("_hour")).agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c"))
+
+
 def flow_by_weather(readings: DataFrame, weather_hours: DataFrame, sort: bool = True) -> DataFrame:
     """Mean flow per exact (temperature, precipitation) after a left join of readings to
     every weather row of the same hour. Two weather rows in an hour count a reading
     twice; readings without weather form the (null, null) group. Sorted by
     precipitation (nulls first), then temperature."""
+    return flow_by_weather_totals(hour_totals(readings), weather_hours, sort)
+
+
+def flow_by_weather_totals(totals: DataFrame, weather_hours: DataFrame, sort: bool = True) -> DataFrame:
+    """:func:`flow_by_weather` from the readings' :func:`hour_totals`."""
     w = weather_hours.select(floor_hour("ts").alias("_wh"), "temperature", "precipitation")
-    t = hour_totals(readings)
-    j = t.join(w, t["_hour"] == w["_wh"], "left")
+    j = totals.join(w, totals["_hour"] == w["_wh"], "left")
     out = j.groupBy("temperature", "precipitation").agg((F.sum("_s") / F.sum("_c")).alias("avg_flow"))
     if sort:
         out = out.orderBy(F.col("precipitation").asc_nulls_first(), F.col("temperature").asc_nulls_first())

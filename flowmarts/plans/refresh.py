@@ -42,12 +42,20 @@ def bronze_to_silver(spark: SparkSession, bronze: DataFrame, silver_path: str, t
 
 def build_marts(silver: DataFrame, calendar_zone: DataFrame, snapshot: DataFrame,
                 tz: str = CITY_TZ) -> dict[str, DataFrame]:
-    """The four gold marts from silver, the zone calendar and the weather snapshot."""
+    """The four gold marts from silver, the zone calendar and the weather snapshot. Silver is read
+    twice, for the sums that the marts have in common."""
+    by_hour, by_instant = M.segment_hour_totals(silver).checkpoint(), P.instant_totals(silver).checkpoint()
+    return marts_from_totals(by_hour, by_instant, calendar_zone, snapshot, tz)
+
+
+def marts_from_totals(by_hour: DataFrame, by_instant: DataFrame, calendar_zone: DataFrame, snapshot: DataFrame,
+                      tz: str = CITY_TZ) -> dict[str, DataFrame]:
+    """The four gold marts from the readings' sums per segment and hour, and per instant."""
     return {
-        "debit_horaire": M.hourly_profile(silver),
-        "top_troncons": M.segment_ranking(silver),
-        "trafic_vacances": P.flow_by_holiday(silver, P.project_periods(calendar_zone, tz)),
-        "trafic_meteo": W.flow_by_weather(silver, W.snapshot_hours(snapshot, tz)),
+        "debit_horaire": M.profile_from_totals(by_hour),
+        "top_troncons": M.ranking_from_totals(by_hour),
+        "trafic_vacances": P.flow_by_holiday_totals(by_instant, P.project_periods(calendar_zone, tz)),
+        "trafic_meteo": W.flow_by_weather_totals(W.hours_of_instants(by_instant), W.snapshot_hours(snapshot, tz)),
     }
 
 

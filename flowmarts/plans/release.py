@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmarts.plans.refresh import DEFAULT_DATABASE, MART_TABLES
+from flowmarts.sources.sinks import point_table
 from flowmarts.streaming.state import EpochTables
 
 #: The columns that identify a row of each mart.
@@ -51,10 +52,8 @@ def release_marts(spark: SparkSession, marts: dict[str, DataFrame], root: str) -
 def publish_release(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> None:
     """Point the catalog tables ``database.gold_<mart>`` at the files of the current release."""
     number, tables = current_release(spark, root), EpochTables(spark, root)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for mart, table in MART_TABLES.items():
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
-        spark.catalog.createTable(f"{database}.{table}", path=tables.path(mart, number), source="parquet")
+        point_table(spark, database, table, tables.path(mart, number))
 
 
 def _differs(now: Column, before: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -72,18 +73,39 @@ def replace_json_snapshot(df: DataFrame, path: str) -> int:
     return write_observed(df, write)
 
 
+def point_table(spark: SparkSession, database: str, table: str, path: str) -> None:
+    """Let catalog table ``database.table`` read the Parquet files at ``path``, creating both if
+    missing. An existing table of the same columns changes over in one step, so readers always
+    find either its earlier or its new rows."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    name = f"{_quoted(database)}.{_quoted(table)}"
+    columns = spark.read.parquet(path).dtypes
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == columns:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def publish_tables(spark: SparkSession, marts: dict[str, DataFrame], database: str,
                    prefix: str = "gold_", location: str | None = None) -> list[tuple[str, int]]:
     """Save each mart as catalog table ``database.<prefix><name>``, replacing an earlier
-    table of that name and leaving other tables alone. Creates the database if missing.
-    With ``location``, the files go to one folder per table below it, which also a session
-    with a fresh catalog can replace. Returns ``(table_name, rows written)`` pairs."""
-    ident = database.replace("`", "``")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ident}`")
+    table of that name and leaving other tables alone.
+
+    Each time the files go to a new folder below ``location`` (by default the warehouse), and the
+    table moves there once they are complete. Earlier folders stay for readers that still use them.
+    Returns ``(table_name, rows written)`` pairs.
+    """
+    root = (location or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
     written = []
     for name, df in marts.items():
-        table = f"{database}.{prefix}{name}"
-        place = {"path": f"{location.rstrip('/')}/{prefix}{name}"} if location else {}
-        n = write_observed(df, lambda d, t=table, p=place: d.write.mode("overwrite").format("parquet").options(**p).saveAsTable(t))
-        written.append((table, n))
+        path = f"{root}/{prefix}{name}/{uuid.uuid4().hex}"
+        rows = write_observed(df, lambda d, to=path: d.write.parquet(to))
+        point_table(spark, database, f"{prefix}{name}", path)
+        written.append((f"{database}.{prefix}{name}", rows))
     return written

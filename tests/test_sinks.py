@@ -83,8 +83,15 @@ def test_upsert_equals_dedupe_and_reapply_is_noop(spark, small, tmp_root):
     assert set(upsert.current(spark, tmp_root).inputFiles()) == files
 
 
-def test_published_files_can_be_replaced_without_their_catalog(spark, tmp_root):
-    for rows in (5, 3):
-        publish_tables(spark, {"roads": spark.range(rows)}, "replaced_test", location=tmp_root)
-        assert spark.table("replaced_test.gold_roads").count() == rows
-        spark.sql("DROP TABLE replaced_test.gold_roads")
+def test_published_tables_change_over_in_one_step(spark, tmp_root):
+    publish_tables(spark, {"roads": spark.range(5)}, "replaced_test", location=tmp_root)
+    reader = spark.table("replaced_test.gold_roads")
+    publish_tables(spark, {"roads": spark.range(3)}, "replaced_test", location=tmp_root)
+    assert spark.table("replaced_test.gold_roads").count() == 3
+    assert reader.count() == 5  # a query begun before finds its files
+    # Other columns, and files left by a catalog that is gone.
+    publish_tables(spark, {"roads": spark.range(2).selectExpr("id AS road")}, "replaced_test", location=tmp_root)
+    assert spark.table("replaced_test.gold_roads").columns == ["road"]
+    spark.sql("DROP TABLE replaced_test.gold_roads")
+    publish_tables(spark, {"roads": spark.range(4)}, "replaced_test", location=tmp_root)
+    assert spark.table("replaced_test.gold_roads").count() == 4
