@@ -37,8 +37,6 @@ _KEYED = re.compile(
     r"""["']?\x20?[:=]\x20?["']?(?P<value>[^\s"'<>;&,]{3,}[^\s"'<>;&,.:?)\]}])""", re.I | re.A)
 #: Says where a secret goes, but is none: a variable, a template field or a mask.
 _BLANK = re.compile(r"\$?[{(\[].*|\$[A-Z_]+|%\w+%|[*.]+|[xX]+", re.A)
-#: A digit beside letters, or a capital after a small letter: no plain word.
-_MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[a-z].*[A-Z]")
 _TOKEN = re.compile(r"(?<![\w+/.-])[\w+/-]{20,}+={0,2}(?![\w+/=-])", re.A)
 _UUID = re.compile(r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 _RUN = re.compile(r"[0-9A-Za-z]{16}")
@@ -47,6 +45,12 @@ _JOINED_WORDS = re.compile(r"(?:[A-Z]*+[a-z]{2,}+)+[A-Z]*")
 _PARTS = "array<struct<kind:string,role:string,start:int,end:int>>"
 
 
+def is_mixed(value: str) -> bool:
+    """Whether a value is no plain word: it has digits and letters, or a capital after a small letter."""
+    small = re.search("[a-z]", value)
+    return bool(re.search("[0-9]", value) and re.search("[A-Za-z]", value) or small and re.search("[A-Z]", value[small.end():]))
+
+
 def looks_random(token: str) -> bool:
     """Whether a long token may be a key: a UUID, or at least two of digits, small letters and
     capitals. With small letters and only one more kind, it must not look like joined words."""
@@ -100,7 +104,7 @@ def text_parts(text: str | None) -> list[dict]:
                             if alone or m["secret"] and not _BLANK.fullmatch(m["secret"])])
         add_free("identifier", [m.span("user") for m, alone in zip(addresses, is_token, strict=True) if m["user"] and not alone])
         add_free("secret", [m.span("value") for m in _KEYED.finditer(text)
-                            if not _BLANK.fullmatch(m["value"]) and (m["plain"] or _MIXED.search(m["value"]))])
+                            if not _BLANK.fullmatch(m["value"]) and (m["plain"] or is_mixed(m["value"]))])
         add_free("identifier", [m.span(1) for m in _IDENTIFIER.finditer(text)])
     add_free("secret", [m.span() for m in _TOKEN.finditer(text) if looks_random(m[0])])
     return found

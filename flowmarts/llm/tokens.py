@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,6 +35,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Token ids repeat over long distances, which larger pages let the compression find.
 PAGE_BYTES = 8 << 20
 COLUMNS = ["part", "at", "n", "doc_ids", "tokens"]
+#: The tokenizer's pattern runs out of stack on white space several times as long.
+LONGEST_SPACE = 100_000
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -43,6 +47,18 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def pieces_of(text: str) -> Iterator[str]:
+    """``text`` in pieces that a tokenizer can take. It stays whole unless it has more than
+    ``LONGEST_SPACE`` white-space characters in a row; such a run is cut."""
+    last = 0
+    if len(text) > LONGEST_SPACE:
+        for run in re.finditer(r"\s{2,}+", text):
+            for cut in range(run.start() + LONGEST_SPACE, run.end(), LONGEST_SPACE):
+                yield text[last:cut]
+                last = cut
+    yield text[last:]
+
+
 def slots_of(sequences: np.ndarray, count: int, key: int) -> np.ndarray:
     """The slots of ``sequences`` in a keyed permutation of 0 to ``count`` - 1."""
     half = np.uint64(max(1, -(-(max(count, 2) - 1).bit_length() // 2)))
@@ -97,7 +113,7 @@ def token_sequences(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "t
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end], "<u2")
+                ids = np.array([*chain.from_iterable(map(encoding.encode_ordinary, pieces_of(text or ""))), end], "<u2")
                 while len(ids):
                     piece, ids = ids[:SEQUENCE_TOKENS - n], ids[SEQUENCE_TOKENS - n:]
                     open_.append(piece)
