@@ -107,9 +107,14 @@ def block_tree(page: str) -> list[Node]:
     nodes, open_ = [Node("", -1)], [0]
     run: Node | None = None
     at, inline, inside = 0, Counter(), []
+    blocks: Counter[str] = Counter()
 
     def is_open(tag: str) -> bool:
-        return inline[tag] > 0 or any(nodes[i].tag == tag for i in open_)
+        return inline[tag] > 0 or blocks[tag] > 0
+
+    def close(depth: int) -> None:
+        blocks.subtract(nodes[i].tag for i in open_[depth:])
+        del open_[depth:]
 
     def add_text(text: str) -> None:
         nonlocal run
@@ -144,9 +149,8 @@ def block_tree(page: str) -> list[Node]:
             continue
         run = None
         if closing:
-            depth = next((i for i in range(len(open_) - 1, 0, -1) if nodes[open_[i]].tag == tag), 0)
-            if depth:
-                del open_[depth:]
+            if blocks[tag]:
+                close(next(i for i in range(len(open_) - 1, 0, -1) if nodes[open_[i]].tag == tag))
                 inline.clear()
             continue
         if tag in HIDDEN:
@@ -155,11 +159,12 @@ def block_tree(page: str) -> list[Node]:
             continue
         ends = SAME.get(tag, set()) | {"p"}
         if len(open_) > 1 and nodes[open_[-1]].tag in ends:
-            open_.pop()
+            close(-1)
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(match[3])).lower()
         nodes.append(Node(tag, open_[-1], names, "data-main" in match[3]))
         if tag not in VOID:
             open_.append(len(nodes) - 1)
+            blocks[tag] += 1
     add_text(page[at:])
     return nodes
 
@@ -174,9 +179,15 @@ def seen(node: Node) -> list[str]:
             f"ends {text.rstrip()[-1:] in tuple('.!?:;')}"]
 
 
+def kind_of(nodes: list[Node], i: int) -> str:
+    """A node's tag, and whether it stands directly on the page: there a paragraph may be part of
+    an article that has no element of its own."""
+    return nodes[i].tag + (" on page" if nodes[i].tag and nodes[nodes[i].parent].tag in ("", "html", "body") else "")
+
+
 @dataclass(frozen=True)
 class PageModel:
-    """Log-odds of content for everything seen, and the chance that a node is content by its tag
+    """Log-odds of content for everything seen, and the chance that a node is content by its kind
     and by whether its parent is: an article may begin inside a page, a heading may not."""
 
     evidence: dict[str, float]
@@ -189,7 +200,7 @@ class PageModel:
         own = [(1.0, odds) for odds in local]
         own[0] = (1.0, 0.0)
         up = [(1.0, 1.0)] * len(nodes)
-        chances = [self.follows.get(n.tag, self.follows["*"]) for n in nodes]
+        chances = [self.follows.get(kind_of(nodes, i), self.follows["*"]) for i in range(len(nodes))]
         for i in range(len(nodes) - 1, 0, -1):
             message = [(1 - p) * own[i][0] + p * own[i][1] for p in chances[i]]
             total = sum(message)
@@ -224,22 +235,22 @@ def learn_pages(pages: Iterable[str]) -> PageModel:
     pairs: Counter[tuple[str, bool, bool]] = Counter()
     for page in pages:
         nodes, state = block_tree(page), []
-        for node in nodes:
+        for i, node in enumerate(nodes):
             above = node.parent >= 0 and state[node.parent]
             # An unmarked block inside the article is a foreign body; text is what its block is.
             state.append(above if not node.tag else node.marked)
             if node.parent >= 0:
-                pairs.update([(node.tag, above, state[-1]), ("*", above, state[-1])])
+                pairs.update([(kind_of(nodes, i), above, state[-1]), ("*", above, state[-1])])
             totals[state[-1]] += 1
             counts[state[-1]].update(seen(node))
     evidence = {s: math.log((counts[True][s] + 0.5) / (totals[True] + 1)) - math.log((counts[False][s] + 0.5) / (totals[False] + 1))
                 for s in counts[True] | counts[False]}
-    follows = {tag: tuple((pairs[tag, s, True] + 0.5) / (pairs[tag, s, True] + pairs[tag, s, False] + 1) for s in (False, True))
+    follows = {tag: tuple((pairs[tag, s, True] + 0.1) / (pairs[tag, s, True] + pairs[tag, s, False] + 0.2) for s in (False, True))
                for tag, _, _ in pairs}
     return PageModel(evidence, follows)
 
 
-def labelled_pages(count: int = 600, seed: int = 5) -> Iterator[str]:
+def labelled_pages(count: int = 2000, seed: int = 5) -> Iterator[str]:
     """Composed pages in common layouts, with made-up words, to learn from."""
     draw = random.Random(seed)
 
@@ -275,19 +286,28 @@ def labelled_pages(count: int = 600, seed: int = 5) -> Iterator[str]:
         return draw.choice([
             lambda: f"<p data-main>{text(1, 80)}</p>", lambda: f"<p data-main>{text(1, 80)}</p>", lambda: f"<p data-main>{text(1, 80)}</p>",
             lambda: f"<h2 data-main>{text(1, 8)}</h2>", lambda: f"<blockquote data-main><p data-main>{text(4, 40)}</p></blockquote>",
-            lambda: "<ul data-main>" + "".join(f"<li data-main>{text(2, 15)}</li>" for _ in range(draw.randint(2, 6))) + "</ul>",
+            lambda: f"<{(tag := draw.choice(['ul', 'ol']))} data-main>" + "".join(
+                f"<li data-main>{text(2, 15)}</li>" for _ in range(draw.randint(2, 6))) + f"</{tag}>",
+            lambda: f"<{(tag := draw.choice(['section', 'section', 'div']))} data-main><h2 data-main>{text(1, 8)}</h2>" + "".join(
+                f"<p data-main>{text(2, 60)}</p>" for _ in range(draw.randint(1, 4))) + f"</{tag}>",
             lambda: f"<pre data-main>{text(3, 20)}</pre>",
             lambda: f"<table data-main><tr data-main><td data-main>{text(1, 4)}</td><td data-main>{text(1, 4)}</td></tr></table>",
         ])()
 
     for _ in range(count):
-        blocks = [f"<h1 data-main>{text(3, 12)}</h1>"] + [main_block() for _ in range(draw.randint(1, 12))]
+        title = f"<h1 data-main>{text(2, 12)}</h1>"
+        if draw.random() < 0.25:
+            title = f"<header data-main>{title}{f'<p data-main>{text(3, 20)}</p>' if draw.random() < 0.3 else ''}</header>"
+        blocks = [title] + [main_block() for _ in range(draw.randint(1, 12))]
         if draw.random() < 0.25:
             blocks.insert(draw.randint(1, len(blocks)), other())
         tag = draw.choice(["article", "article", "main", "div", "section"])
         name = draw.choice(["content", "article", "post", "entry", "story", "main", "text"])
         label = f' class="{name}"' if tag in ("div", "section") or draw.random() < 0.3 else ""
         article = f"<{tag}{label} data-main>{''.join(blocks)}</{tag}>"
+        if draw.random() < 0.15:
+            yield f"<html><body>{other()}{''.join(blocks)}{''.join(other() for _ in range(draw.randint(1, 4)))}</body></html>"
+            continue
         around = [other() for _ in range(draw.randint(2, 7))]
         around.insert(draw.randint(0, len(around)), article)
         body = "".join(around)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -120,6 +121,32 @@ def test_pages_are_split_into_content_and_rest():
     assert right >= 0.85 * len(unseen)
 
 
+@pytest.mark.parametrize("article", [
+    "<article><h1>Of lakes</h1><p>{0}</p><ol><li>First do this.</li><li>Then do that.</li></ol></article>",
+    "<article><h1>Of lakes</h1><section><h2>Part one</h2><p>{0}</p></section><section><h2>Part two</h2><p>{0}</p></section></article>",
+    "<article><header><h1>Of lakes</h1></header><p>{0}</p><p>{0}</p></article>",
+    "<h1>Of lakes</h1><p>{0}</p><p>{0}</p>",
+])
+def test_articles_are_kept_whole(article):
+    """Pages written for the test, in layouts with lists, parts and headers, and without a container."""
+    article = article.format("This sentence is about rivers and lakes.")
+    page = (f'<html><body><nav><ul><li><a href="/">Home</a></li><li><a href="/b">Blog</a></li></ul></nav>{article}'
+            "<footer><p>Copyright 2020 by us. All rights reserved.</p></footer></body></html>")
+    assert pages.page_model().main_text(page).split("\n\n") == re.findall("<(?:h1|h2|p|li)>([^<]+)", article)
+
+
+@pytest.mark.parametrize("unit", [" ", "7", "12 345 ", "ab", "\n", "key='", "a.b@", "<div></section>"])
+def test_a_megabyte_of_the_same_does_not_hang(unit):
+    """Texts made up to be as unlike prose as can be."""
+    text = unit * (1_000_000 // len(unit))
+    began = time.monotonic()
+    assert "".join(tokens.pieces_of(text)) == text
+    assert all(len(re.match(r"\s*", piece)[0]) <= tokens.LONGEST_SPACE for piece in tokens.pieces_of(text))
+    secrets.text_parts("key=" + text)
+    pages.block_tree(text)
+    assert time.monotonic() - began < 60
+
+
 @pytest.mark.parametrize("hidden", [
     "<datalist id=q><option>Rome<option value=b>Oslo</datalist>", "<select><option>Rome<option>Oslo</select>",
     '<svg class="icon"/>', "<svg><title>Find</title><path d='M0'/><svg/></svg>", "<a href=/><svg><path d='M0'></a>",
