@@ -248,14 +248,10 @@ def readings_without_weather(readings: DataFrame, point_hours: DataFrame, tz: st
                                 F.sum(F.when(F.col("_m").isNull(), F.col("_c")).otherwise(0)).alias("n_unmatched"))
 
 
-def flow_with_asof_forecast(readings: DataFrame, point_hourly: DataFrame) -> DataFrame:
-    """Each reading with the forecast for its hour as known at reading time: among rows of
-    that hour fetched at or before the reading, the latest fetch, then the lowest step,
-    then the smallest temperature (nulls last).
-
-    The choice depends only on the reading's instant, so it is made once per distinct
-    instant (a small table) and joined back on ``ts``.
-    """
+def forecasts_known_at(readings: DataFrame, point_hourly: DataFrame) -> DataFrame:
+    """For each distinct instant of ``readings`` the forecast for its hour as known then: among rows
+    of that hour fetched at or before the instant, the latest fetch, then the lowest step, then the
+    smallest temperature (nulls last). Instants without one are left out."""
     keys = readings.select("ts").distinct().withColumn("_hour", floor_hour("ts"))
     w = point_hourly.where(F.col("ts").isNotNull()).select(
         F.col("ts").alias("_wts"), F.col("fetched_at").alias("forecast_fetched_at"), "step", "temperature",
@@ -265,7 +261,16 @@ def flow_with_asof_forecast(readings: DataFrame, point_hourly: DataFrame) -> Dat
         F.struct("forecast_fetched_at", "temperature", "precipitation"),
         F.struct(-F.unix_micros("forecast_fetched_at"), F.col("step"), F.col("temperature").isNull(),
                  F.col("temperature"))).alias("b"))
-    best = best.select(F.col("ts").alias("_bts"), "b.*")
+    return best.select("ts", "b.*")
+
+
+def flow_with_asof_forecast(readings: DataFrame, point_hourly: DataFrame) -> DataFrame:
+    """Each reading with the forecast for its hour as known at reading time.
+
+    The choice depends only on the reading's instant, so it is made once per distinct
+    instant (a small table) and joined back on ``ts``.
+    """
+    best = forecasts_known_at(readings, point_hourly).withColumnRenamed("ts", "_bts")
     j = readings.join(best, readings["ts"] == best["_bts"], "left")
     return j.select("sensor_id", "ts", "flow", "forecast_fetched_at", "temperature", "precipitation")
 

@@ -17,6 +17,7 @@ from flowmarts.functions.text import with_label_key
 from flowmarts.operators import approx as A
 from flowmarts.operators import city as C
 from flowmarts.operators import congestion as J
+from flowmarts.operators import history as H
 from flowmarts.operators import marts as M
 from flowmarts.operators import periods as P
 from flowmarts.operators import quality as Q
@@ -309,6 +310,20 @@ def forecast_skill_by_lead_day(spark: SparkSession, tables_dir: str) -> DataFram
     return W.forecast_skill_by_lead_day(inputs.hourly(spark, tables_dir, TZ), TZ)
 
 
+def traffic_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly traffic index of the city over sensors and hours that both months have."""
+    return H.traffic_index(inputs.deduped(spark, tables_dir), TZ)
+
+
+def forecast_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training table for traffic forecasts: each reading beside only what was known at its time."""
+    readings = inputs.deduped(spark, tables_dir)
+    point = W.weather_hourly(W.at_point(inputs.forecasts(spark, tables_dir)), TZ)
+    return H.forecast_training_table(readings, inputs.clean(spark, tables_dir, TZ, lineage=True),
+                                     W.forecasts_known_at(readings, point),
+                                     P.instant_flags(readings, inputs.periods(spark, tables_dir)))
+
+
 def recover_missing_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add readings to silver that the raw responses hold but the landed batches lack."""
     root = work_dir(spark, "recovery")

@@ -719,3 +719,44 @@ RELEASE_GOLD_MARTS = "\nUNION ALL\n".join([
     _changes("top_troncons", SEGMENT_RANKING, ["segment"], ["avg_flow"]),
     _changes("trafic_vacances", FLOW_BY_HOLIDAY, ["in_period"], ["avg_flow"]),
     _changes("trafic_meteo", FLOW_BY_WEATHER, ["temperature", "precipitation"], ["avg_flow"])])
+
+TRAFFIC_INDEX = f"""WITH RECURSIVE {TYPED},
+levels AS (
+  SELECT CAST(date_trunc('month', {_local('ts')}) AS DATE) AS month, sensor_id, day_of_week, hour_of_day, avg(flow) AS level
+  FROM dedup GROUP BY ALL),
+months AS (
+  SELECT month, count(DISTINCT sensor_id) AS n_sensors, row_number() OVER (ORDER BY month) AS i FROM levels GROUP BY month),
+ratios AS (
+  SELECT m.month, m.i, m.n_sensors, count(b.level) AS n_slots,
+         CASE WHEN sum(b.level) <> 0 THEN sum(CASE WHEN b.level IS NOT NULL THEN a.level END) / sum(b.level) END AS ratio
+  FROM months m JOIN levels a ON a.month = m.month LEFT JOIN months p ON p.i = m.i - 1
+  LEFT JOIN levels b ON b.month = p.month AND b.sensor_id = a.sensor_id AND b.day_of_week = a.day_of_week
+    AND b.hour_of_day = a.hour_of_day
+  GROUP BY ALL),
+chain AS (
+  SELECT i, CAST(100 AS DOUBLE) AS index_value FROM ratios WHERE i = 1
+  UNION ALL SELECT r.i, c.index_value * r.ratio FROM chain c JOIN ratios r ON r.i = c.i + 1)
+SELECT month, n_sensors, n_slots, ratio, index_value FROM ratios JOIN chain USING (i)"""
+
+FORECAST_TRAINING_TABLE = f"""WITH {TYPED},
+{PERIODS},
+{FLAGS},
+{WEATHER_HOURLY},
+pairs AS (
+  SELECT d.sensor_id, d.ts, c.ts AS seen_ts, c.flow,
+         row_number() OVER (PARTITION BY d.sensor_id, d.ts, c.ts ORDER BY c.fetched_at DESC, c.flow DESC, c.batch_id) AS rn
+  FROM dedup d JOIN clean c ON c.sensor_id = d.sensor_id AND c.ts < d.ts AND c.fetched_at <= d.ts),
+known AS (
+  SELECT sensor_id, ts, max(seen_ts) AS last_ts, arg_max(flow, seen_ts) AS last_flow,
+         max(CASE WHEN seen_ts = ts - INTERVAL 24 HOUR THEN flow END) AS flow_day_ago,
+         max(CASE WHEN seen_ts = ts - INTERVAL 168 HOUR THEN flow END) AS flow_week_ago
+  FROM pairs WHERE rn = 1 GROUP BY sensor_id, ts),
+forecast AS (
+  SELECT k.ts, w.temperature, w.precipitation,
+         row_number() OVER (PARTITION BY k.ts ORDER BY w.fetched_at DESC, w.step, w.temperature NULLS LAST) AS rn
+  FROM (SELECT DISTINCT ts FROM dedup) k JOIN wh w ON w.latitude = 48.86 AND w.longitude = 2.34
+    AND w.ts = {_floor_hour('k.ts')} AND w.fetched_at <= k.ts)
+SELECT d.sensor_id, {_utc('d.ts')} AS ts, d.hour_of_day, d.day_of_week, d.flow, {_utc('k.last_ts')} AS last_ts, k.last_flow,
+       k.flow_day_ago, k.flow_week_ago, f.temperature, f.precipitation, g.in_period
+FROM dedup d LEFT JOIN known k ON k.sensor_id = d.sensor_id AND k.ts = d.ts
+LEFT JOIN forecast f ON f.ts = d.ts AND f.rn = 1 LEFT JOIN flags g ON g.ts = d.ts"""
