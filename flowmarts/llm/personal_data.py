@@ -14,7 +14,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,8 +31,13 @@ EXAMPLES = 12_000
 #: Share of the selected spans that has to be personal data, on examples not learned from.
 PRECISION = 0.995
 _CONTEXT = 40
+#: Proposed spans are scored in groups of so many, so a text full of numbers needs little memory.
+_AT_ONCE = 10_000
 
 _DIGIT = re.compile("[0-9]")
+_DIGITS = re.compile("[0-9]+")
+_YEAR_FIRST = re.compile("(?:19|20)[0-9]{2}")
+_YEAR_LAST = re.compile("(?:19|20)[0-9]{2}$")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _NAME = "".join(_LOCAL - {"%"})
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -134,30 +139,47 @@ def _joined(gap: str) -> int:
     return (1 if " " in gap[:marks] else 2) if marks and gap[marks:marks + 1] in tuple("0123456789") else 0
 
 
+@lru_cache(1000)
+def _digits_on(around: str) -> int:
+    """How many digits go on at the start of ``around``, as in a list of numbers."""
+    return len(_DIGIT.findall(_CHAIN.match(around)[0]))
+
+
 def _divides(text: str, start: int, end: int, size: int) -> bool:
     """Whether the digits that go on before and after a span of ``size`` digits are whole multiples
     of it, as in a list of numbers of one form."""
-    around = text[max(0, start - 200):start][::-1], text[end:end + 200]
-    return size > 0 and all(len(_DIGIT.findall(_CHAIN.match(x)[0])) % size == 0 for x in around)
+    return size > 0 and _digits_on(text[max(0, start - 200):start][::-1]) % size == 0 == _digits_on(text[end:end + 200]) % size
+
+
+@lru_cache(1000)
+def _distances(before: str) -> list[int]:
+    """How far before a span the last hint at personal data is, and the last hint at something else."""
+    hints = [list(hint.finditer(before)) for hint in (_CUES, _OTHER)]
+    return [len(before) - found[-1].end() if found else 99 for found in hints]
+
+
+@lru_cache(1000)
+def _hinted(after: str) -> bool:
+    return bool(_CUES.search(after))
 
 
 def features(text: str, kind: str, start: int, end: int) -> list[float]:
-    """Format and context of one candidate."""
+    """Format and context of one candidate. Neighbouring candidates share their context, so what it
+    tells is remembered for a while."""
     span, before, after = text[start:end], text[max(0, start - _CONTEXT):start], text[end:end + _CONTEXT // 2]
     digits = "".join(_DIGIT.findall(span))
-    groups = [len(x) for x in re.split(r"[^0-9]+", span) if x]
-    cues, others = list(_CUES.finditer(before)), list(_OTHER.finditer(before))
+    groups = [len(x) for x in _DIGITS.findall(span)]
     shifted = span.replace(" ", "")[4:] + span.replace(" ", "")[:4]
+    spoken = kind == "written_email"
     return [
         KINDS.index(kind), len(span), len(digits), len(groups), max(groups, default=0), min(groups, default=0),
         groups[0] if groups else 0, groups[-1] if groups else 0, span.count("."), span.count("-"), span.count("/"),
         span.count(" "), span.count("("), span.startswith(("+", "(", "0")), len(digits) > 12 and luhn(digits),
         kind == "iban" and int("".join(str(int(c, 36)) for c in shifted)) % 97 == 1,
-        bool(re.search(r"\Wat\W", span, re.I)) + 2 * bool(re.search(r"\Wdot\W", span, re.I)), bool(re.search(r"[(\[{]", span)),
-        bool(re.match(r"(?:19|20)[0-9]{2}", span)) + 2 * bool(re.search(r"(?:19|20)[0-9]{2}$", span)),
-        len(before) - cues[-1].end() if cues else 99, len(before) - others[-1].end() if others else 99,
-        bool(_CUES.search(after)), _joined(before[:-4:-1]), _joined(after[:3]),
-        _divides(text, start, end, len(digits)),
+        spoken and bool(re.search(r"\Wat\W", span, re.I)) + 2 * bool(re.search(r"\Wdot\W", span, re.I)),
+        "(" in span or "[" in span or "{" in span,
+        bool(_YEAR_FIRST.match(span)) + 2 * bool(_YEAR_LAST.search(span)), *_distances(before), _hinted(after),
+        _joined(before[:-4:-1]), _joined(after[:3]), _divides(text, start, end, len(digits)),
     ]
 
 
@@ -227,7 +249,8 @@ def personal_spans(text: str | None, trees: BoostedTrees, threshold: float) -> l
     is_known = overlap_test((start, end) for _, start, end in found)
     proposed = [c for c in candidates(text) if not is_known(c[1], c[2])]
     if proposed:
-        chance = trees.chance(np.array([features(text, *c) for c in proposed], float))
+        groups = (proposed[i:i + _AT_ONCE] for i in range(0, len(proposed), _AT_ONCE))
+        chance = np.concatenate([trees.chance(np.array([features(text, *c) for c in group], float)) for group in groups])
         taken: dict[int, tuple[str, int, int]] = {}
         for i in np.argsort(-chance, kind="stable"):
             kind, start, end = proposed[i]

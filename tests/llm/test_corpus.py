@@ -147,6 +147,15 @@ def test_a_megabyte_of_the_same_does_not_hang(unit):
     assert time.monotonic() - began < 60
 
 
+def test_personal_data_in_a_megabyte_of_numbers():
+    """A made-up list of numbers, in which nearly every run of groups might be personal data."""
+    trees, threshold = personal_data.selector()
+    numbers = np.random.default_rng(1).integers(1, 99_999, 170_000)
+    began = time.monotonic()
+    personal_data.personal_spans(" ".join(map(str, numbers)), trees, threshold)
+    assert time.monotonic() - began < 120
+
+
 @pytest.mark.parametrize("hidden", [
     "<datalist id=q><option>Rome<option value=b>Oslo</datalist>", "<select><option>Rome<option>Oslo</select>",
     '<svg class="icon"/>', "<svg><title>Find</title><path d='M0'/><svg/></svg>", "<a href=/><svg><path d='M0'></a>",
