@@ -3,7 +3,8 @@
 Simple rules look at counts taken from each text and vote that it is good, vote that it is bad,
 or abstain. Nobody labels texts: expectation-maximisation over all vote patterns estimates how
 often each rule is right, and every document gets the posterior probability of being good. So a
-hint from a weak rule does not reject a text, and one from a reliable rule does.
+hint that ordinary texts of the corpus give as well, such as few full stops, does not reject a
+text, and a vote that only junk gets does.
 
 Only built-in column functions are used. The model is fitted on the table of distinct vote
 patterns, which has at most one row for each set of rules that vote, whatever the corpus.
@@ -12,6 +13,7 @@ patterns, which has at most one row for each set of rules that vote, whatever th
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -24,15 +26,18 @@ from flowmarts.llm.common import free_name, saved, use_shared_folder, words_of
 WINDOW = 8
 #: Distinct words are counted in blocks of so many words, as their share falls with the length of a text.
 BLOCK = 500
+#: Longest of the short words that hold sentences together.
+SHORT = 3
 SYMBOLS = r"[#*$%&|<>]"
 #: A text with fewer words, or with a larger share of words in repeated passages, always goes.
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 #: Documents whose posterior probability of being good is below this go.
 MIN_PROBABILITY = 0.5
-ROUNDS = 25
+#: Rounds of fitting, which settles in about ten. A warning tells if it has not by then.
+ROUNDS = 100
 SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_marks", "n_capitals",
-           "n_distinct_words", "n_monotonous_words"]
+           "n_distinct_words", "n_monotonous_words", "n_sentences", "n_short_words"]
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,7 @@ class Rule:
         return F.when(F.expr(self.when.replace("$", f"{signals}.")), self.says).otherwise(0)
 
 
+#: The last rule makes the first guess when the model is fitted.
 RULES = (
     Rule("symbols", -1, "$n_symbols > 0.1 * $n_words"),
     Rule("repeated passages", -1, "$n_repeat_words > 0.3 * $n_words"),
@@ -54,6 +60,9 @@ RULES = (
     Rule("exclamations", -1, "$n_marks > 0.1 * $n_words"),
     Rule("capitals", -1, "$n_capitals > 0.4 * $word_chars"),
     Rule("word length", -1, "$word_chars > 15 * $n_words or $word_chars < 2 * $n_words"),
+    Rule("no sentences", -1, "100 * $n_sentences < $n_words"),
+    Rule("few short words", -1, "$n_short_words < 0.12 * $n_words"),
+    Rule("short lines", -1, "$n_words < 4 * $n_lines"),
     Rule("vocabulary", -1, "$n_monotonous_words > 0.5 * $n_words"),
     Rule("ordinary prose", 1, "$n_symbols + $n_marks <= 0.04 * $n_words and $n_capitals <= 0.15 * $word_chars"
          " and $n_distinct_words > 0.3 * $n_words and $n_monotonous_words <= 0.1 * $n_words"),
@@ -119,41 +128,57 @@ def with_signals(docs: DataFrame, text_col: str = "text", out: str = "signals")
         "n_distinct_words": _total(blocks, lambda b: b["distinct"]),
         "n_monotonous_words": _total(blocks, lambda b: F.when(b["distinct"] < 0.1 * b["words"], b["words"]).otherwise(0)),
     }
+    values |= {"n_sentences": found(r"[.?](?=\s|$)"), "n_short_words": F.size(F.filter(words, lambda w: F.length(w) <= SHORT))}
     signals = F.struct(*(values[name].cast("long").alias(name) for name in SIGNALS))
     return df.withColumn(out, signals).drop(words, hashes, lines, passages, repeats, blocks)
 
 
-def fit_rules(votes: DataFrame, rules: tuple[Rule, ...] = RULES) -> list[float]:
+@dataclass(frozen=True)
+class Model:
+    """Log-odds of a good text: ``start``, and for each rule what its vote and its silence add."""
+
+    start: float
+    steps: tuple[tuple[float, float], ...]
+
+    def probability(self, votes: list[Column]) -> Column:
+        """Posterior probability of a good text from its votes."""
+        odds = F.lit(self.start)
+        for vote, (voted, silent) in zip(votes, self.steps, strict=True):
+            odds = odds + F.when(vote != 0, voted).otherwise(silent)
+        return 1 / (1 + F.exp(-odds))
+
+
+def fit_rules(votes: DataFrame, rules: tuple[Rule, ...] = RULES) -> Model:
     """Fit the model to all votes (one column ``v0``, ``v1``, ... per rule).
 
-    Returns each rule's weight: the log-odds that its vote is right. An abstention says nothing,
-    and good and bad start at even odds: with a learned share of good texts, a fault that only
-    one rule can see would be explained away. The first guess takes a text with any bad vote for
-    a bad one.
+    A rule counts by how much oftener it votes on texts of the kind it names than on others. One
+    that good texts set off as well therefore weighs little, and one that is wrong more often than
+    right weighs nothing. The first guess is that the texts for which the last rule votes are good.
     """
     names = [f"v{i}" for i in range(len(rules))]
     patterns = votes.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    good = F.when(F.least(*names) < 0, 0.05).otherwise(0.95)
-    weights = [0.0] * len(names)
+    good = F.when(F.col(names[-1]) > 0, 0.95).otherwise(0.05)
+    model = None
     for _ in range(ROUNDS):
-        right = [F.sum(F.col("n") * F.when(F.col(v) > 0, good).when(F.col(v) < 0, 1 - good)) for v in names]
-        cast = [F.sum(F.when(F.col(v) != 0, F.col("n"))) for v in names]
-        row = [x or 0 for x in patterns.agg(*right, *cast).first()]
-        # Made-up votes, nine right and one wrong for each rule, keep the odds finite.
-        before, weights = weights, [
-            math.log((r + 9) / (c - r + 1)) for r, c in zip(row[:len(names)], row[len(names):], strict=True)]
-        if max(abs(a - b) for a, b in zip(before, weights, strict=True)) < 0.01:
-            break
-        good = probability([F.col(v) for v in names], weights)
-    return weights
-
-
-def probability(votes: list[Column], weights: list[float]) -> Column:
-    """Posterior probability of a good text from its votes; 0.5 without any."""
-    odds = F.lit(0.0)
-    for vote, weight in zip(votes, weights, strict=True):
-        odds = odds + vote * F.lit(weight)
-    return 1 / (1 + F.exp(-odds))
+        kinds = [F.col("n") * good, F.col("n") * (1 - good)]
+        sums = [F.sum(kind) for kind in kinds] + [F.sum(F.when(F.col(v) != 0, kind)) for v in names for kind in kinds]
+        n_good, n_bad, *voted = (x or 0.0 for x in patterns.agg(*sums).first())
+        before, model = model, Model(math.log((n_good + 1) / (n_bad + 1)), tuple(
+            _steps(rule.says, (voted[2 * i] + 0.5) / (n_good + 1), (voted[2 * i + 1] + 0.5) / (n_bad + 1))
+            for i, rule in enumerate(rules)))
+        if before and all(math.isclose(a, b, abs_tol=0.01) for x, y in zip(before.steps, model.steps, strict=True)
+                          for a, b in zip(x, y, strict=True)):
+            return model
+        good = model.probability([F.col(v) for v in names])
+    warnings.warn(f"the quality rules have not settled after {ROUNDS} rounds", stacklevel=2)
+    return model
+
+
+def _steps(says: int, good: float, bad: float) -> tuple[float, float]:
+    """What a rule's vote and its silence add, from the shares of good and of bad texts it votes on."""
+    if (good - bad) * says <= 0:
+        return 0.0, 0.0
+    return math.log(good / bad), math.log((1 - good) / (1 - bad))
 
 
 def judge(signalled: DataFrame, signals: str = "signals", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -162,10 +187,10 @@ def judge(signalled: DataFrame, signals: str = "signals", rules: tuple[Rule, ...
     names are replaced. An empty table stays empty."""
     use_shared_folder(signalled.sparkSession)
     votes = [rule.vote(signals) for rule in rules]
-    weights = fit_rules(signalled.select(*(v.alias(f"v{i}") for i, v in enumerate(votes))), rules)
+    model = fit_rules(signalled.select(*(v.alias(f"v{i}") for i, v in enumerate(votes))), rules)
     s = F.col(signals)
     failed = (s["n_words"] < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEATED_PERCENT * s["n_words"])
-    judged = signalled.withColumns({"p_good": probability(votes, weights), "base_failed": failed})
+    judged = signalled.withColumns({"p_good": model.probability(votes), "base_failed": failed})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= MIN_PROBABILITY))
 
 

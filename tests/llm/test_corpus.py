@@ -90,6 +90,30 @@ def test_quality_counts_and_verdicts(docs):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 6
 
 
+def test_weak_hints_do_not_reject_and_reliable_ones_do(spark):
+    """Made-up corpus: a third of the prose has no full stops, and only junk is full of symbols."""
+    texts = [" ".join(f"{w}." if i % 3 and j % 9 == 8 else w for j, w in enumerate(prose(i, 90).split())) for i in range(90)]
+    texts += [" ".join(f"{w}#$" for w in prose(i, 90).split()) for i in range(200, 210)]
+    judged = quality_rules.judge(quality_rules.with_signals(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    hint = next(rule for rule in quality_rules.RULES if rule.name == "no sentences")
+    found = judged.select("doc_id", "kept", hint.vote("signals").alias("hint")).collect()
+    assert {r.doc_id for r in found if r.kept} == set(range(90))
+    assert sum(r.kept and r.hint < 0 for r in found) == 30
+
+
+def test_quality_base_counts_match_plain_ones(spark):
+    # Made-up texts with symbols, repeated lines and passages.
+    line = "one two three four five six seven eight nine"
+    texts = ["a#b $ & <x>|*%", f"{line}\n{line}\n\n \n{line} ", f"{line} x {line}", "w " * 19, "w" * 30, f"{prose(1, 60)} {line} {line}", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in quality_rules.document_verdicts(rows).collect():
+        text = texts[r.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
+        assert r.base_failed == (len(words) < 20 or 100 * r.n_repeat_words > 30 * len(words))
+
+
 def test_vocabulary_counts_in_the_whole_text(spark):
     # Made-up texts: prose before monotonous words, and a long list of few values before prose.
     draw = np.random.default_rng(4)
