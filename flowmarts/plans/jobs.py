@@ -513,6 +513,21 @@ def upsert_silver_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.upsert_in_runs(spark, clean, root)
 
 
+def withdraw_landed_batches(spark: SparkSession, tables_dir: str, prefix: str = "traffic_20240612_",
+                            root: str | None = None) -> DataFrame:
+    """Take the batches whose label starts with ``prefix`` (by default the fetches of one day) back
+    out of the keyed silver table and the gold marts at ``root``; returns the readings that changed.
+    The landed batches themselves stay as they are."""
+    root = root or work_dir(spark, "withdraw")
+    clean = inputs.clean(spark, tables_dir, TZ, lineage=True)
+    U.merge_batches(spark, root, clean, TZ)
+    faulty = inputs.bronze(spark, tables_dir).where(F.col("batch_id").startswith(prefix)).select("batch_id")
+    changed = U.withdraw_batches(spark, root, clean, faulty, TZ)
+    cal, wx = refresh.landed_dimensions(spark, tables_dir, f"{root}/landed", "Zone C", TZ)
+    refresh.silver_to_gold(spark, U.without_withdrawn(spark, root, clean), cal, wx, f"{root}/gold", TZ)
+    return changed
+
+
 # --- reports produced alongside other jobs --------------------------------------------
 
 def rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

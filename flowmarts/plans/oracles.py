@@ -760,3 +760,12 @@ SELECT d.sensor_id, {_utc('d.ts')} AS ts, d.hour_of_day, d.day_of_week, d.flow,
        k.flow_day_ago, k.flow_week_ago, f.temperature, f.precipitation, g.in_period
 FROM dedup d LEFT JOIN known k ON k.sensor_id = d.sensor_id AND k.ts = d.ts
 LEFT JOIN forecast f ON f.ts = d.ts AND f.rn = 1 LEFT JOIN flags g ON g.ts = d.ts"""
+
+WITHDRAW_LANDED_BATCHES = f"""WITH {TYPED},
+rest AS (
+  SELECT sensor_id, ts, flow, batch_id, row_number() OVER (PARTITION BY sensor_id, ts ORDER BY fetched_at DESC, flow DESC, batch_id) AS rn
+  FROM clean WHERE NOT starts_with(batch_id, 'traffic_20240612_'))
+SELECT d.sensor_id, {_utc('d.ts')} AS ts, d.flow AS old_flow, d.batch_id AS old_batch_id, r.flow AS new_flow,
+       r.batch_id AS new_batch_id, CASE WHEN r.batch_id IS NULL THEN 'removed' ELSE 'restored' END AS outcome
+FROM dedup d LEFT JOIN rest r ON r.sensor_id = d.sensor_id AND r.ts = d.ts AND r.rn = 1
+WHERE starts_with(d.batch_id, 'traffic_20240612_')"""

@@ -8,6 +8,9 @@ stages the merged days in a fresh folder and replaces exactly those day partitio
 dynamic partition overwrite. Untouched days are neither read nor rewritten. A ledger
 records the applied batches, and a merge skips those it lists, so re-applying a batch
 touches no file. The result does not depend on how batches are grouped into runs.
+
+Faulty batches can be withdrawn again. The table then holds what it would hold without them, and
+later merges leave them out.
 """
 
 from __future__ import annotations
@@ -33,7 +36,60 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def current(spark: SparkSession, root: str) -> DataFrame | None:
     """The merged table, or None before the first merge."""
     path = f"{root}/table"
-    return spark.read.parquet(path).select(*DEDUPED_COLUMNS) if _exists(spark, path) else None
+    if not _exists(spark, path):
+        return None
+    # a day emptied by a withdrawal keeps one row without a sensor
+    return spark.read.parquet(path).select(*DEDUPED_COLUMNS).where(F.col("sensor_id").isNotNull())
+
+
+def _staged(spark: SparkSession, root: str, days: DataFrame) -> DataFrame:
+    """``days`` written to a fresh folder and read back, so the table can be read while they are made."""
+    stage = f"{root}/staging/{uuid.uuid4().hex[:12]}"
+    days.write.partitionBy("day").parquet(stage)
+    return spark.read.schema(days.schema).parquet(stage)
+
+
+def _replace_days(spark: SparkSession, root: str, days: DataFrame) -> None:
+    """Replace exactly the days that occur in ``days``."""
+    (days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{root}/table"))
+
+
+def without_withdrawn(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """``rows`` without those of batches withdrawn from the table."""
+    path = f"{root}/withdrawn"
+    return rows.join(spark.read.parquet(path), "batch_id", "left_anti") if _exists(spark, path) else rows
+
+
+def withdraw_batches(spark: SparkSession, root: str, landed: DataFrame, batches: DataFrame, tz: str = CITY_TZ) -> DataFrame:
+    """Take ``batches`` (their ``batch_id``) out of the table and bring back the versions they replaced.
+
+    ``landed`` holds the clean readings of all landed batches, with lineage. Only days with readings
+    to withdraw are rewritten. Returns one row per such reading: its flow and batch before and after,
+    and ``outcome``, which is ``restored``, or ``removed`` when no other batch has it. The batches are
+    recorded first and the readings are found in the table itself, so a withdrawal that was broken off
+    is finished by repeating it, and repeating a finished one changes nothing.
+    """
+    (without_withdrawn(spark, root, batches.select("batch_id").where("batch_id IS NOT NULL").distinct())
+     .write.mode("append").parquet(f"{root}/withdrawn"))
+    withdrawn, key = spark.read.parquet(f"{root}/withdrawn"), ["sensor_id", "ts"]
+    table = spark.read.parquet(f"{root}/table")
+    old = table.join(withdrawn, "batch_id", "left_semi").select(
+        *key, "day", F.col("flow").alias("old_flow"), F.col("batch_id").alias("old_batch_id"))
+    rest = dedupe_readings(without_withdrawn(spark, root, landed).join(old, key, "left_semi"))
+    report = f"{root}/withdrawals/{uuid.uuid4().hex[:12]}"
+    old.join(rest.select(*key, F.struct(*DEDUPED_COLUMNS).alias("new")), key, "left").write.parquet(report)
+    changed = spark.read.parquet(report)
+    if not changed.isEmpty():
+        days = changed.select("day").distinct()
+        rows = (table.join(days, "day", "left_semi").join(withdrawn, "batch_id", "left_anti").select(*DEDUPED_COLUMNS, "day")
+                .unionByName(changed.where("new IS NOT NULL").select("new.*", "day")))
+        rows = _staged(spark, root, cluster_for_partitions(rows, ["day"], key))
+        # only days that occur are replaced, so an emptied one gets a row without a sensor
+        emptied = days.join(rows.select("day").distinct(), "day", "left_anti")
+        _replace_days(spark, root, rows.unionByName(emptied, allowMissingColumns=True))
+    return changed.select(*key, "old_flow", "old_batch_id", F.col("new.flow").alias("new_flow"),
+                          F.col("new.batch_id").alias("new_batch_id"),
+                          F.when(F.col("new").isNull(), "removed").otherwise("restored").alias("outcome"))
 
 
 def merge_batches(spark: SparkSession, root: str, incoming: DataFrame, tz: str = CITY_TZ) -> None:
@@ -41,7 +97,7 @@ def merge_batches(spark: SparkSession, root: str, incoming: DataFrame, tz: str =
     table, ledger, batch = f"{root}/table", f"{root}/ledger", ["batch_id", "fetched_at"]
     if _exists(spark, ledger):
         incoming = incoming.join(spark.read.parquet(ledger), batch, "left_anti")
-    incoming = incoming.persist()
+    incoming = without_withdrawn(spark, root, incoming).persist()
     if incoming.isEmpty():
         incoming.unpersist()
         return
@@ -53,10 +109,7 @@ def merge_batches(spark: SparkSession, root: str, incoming: DataFrame, tz: str =
         rows = before.unionByName(rows)
     merged = cluster_for_partitions(dedupe_readings(rows).withColumn("day", local_date("ts", tz)),
                                     ["day"], ["sensor_id", "ts"])
-    stage = f"{root}/staging/{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy("day").parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table))
+    _replace_days(spark, root, _staged(spark, root, merged))
     incoming.select(*batch).distinct().write.mode("append").parquet(ledger)
     incoming.unpersist()
 
