@@ -114,14 +114,16 @@ def accepting_threshold(labelled: DataFrame, model: WorthModel) -> float:
 
 
 def learn_from(featured: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality") -> WorthModel:
-    """Learn the weights from at most ``MAX_LABELLED`` labelled rows, picked by a hash of their
-    id, and the threshold from all of them. Rows with a null id or label are left out; an id with
+    """Learn the weights from about ``MAX_LABELLED`` labelled rows at most, picked by a hash of their
+    id before anything is collected, and the threshold from all of them. Rows with a null id or label are left out; an id with
     several labels counts as its lowest."""
     use_shared_folder(featured.sparkSession)
     known = labels.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min(label_col).alias("good"))
     labelled = featured.join(known.where(F.col("good").isNotNull()), id_col).select(
         "features", "good", F.xxhash64(id_col).alias("h")).checkpoint()
-    rows = labelled.orderBy("h").limit(MAX_LABELLED).toPandas()
+    parts = 1 << 30
+    share = min(1.0, MAX_LABELLED / max(1, labelled.count()))
+    rows = labelled.where(F.pmod("h", F.lit(parts)) < int(share * parts)).toPandas().sort_values("h")
     features = np.array(rows["features"].tolist(), float).reshape(len(rows), len(FEATURES))
     model = fit_preferences(features, rows["good"].to_numpy() == 1)
     return replace(model, threshold=accepting_threshold(labelled, model))
