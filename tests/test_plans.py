@@ -33,3 +33,12 @@ def test_holiday_join_runs_on_instants(spark, small):
     # the calendar is joined to distinct instants produced by an aggregate, not to readings
     bnlj = plan[plan.index("BroadcastNestedLoopJoin"):]
     assert bnlj.index("HashAggregate") < bnlj.index("FileScan parquet")
+
+
+def test_deduplication_sorts_only_after_the_shuffle(spark, small):
+    plan = _plan(inputs.deduped(spark, small))
+    assert plan.count("Sort [") == 1 and "WindowGroupLimit" not in plan
+    without_location = inputs.deduped(spark, small, location=False)
+    assert "geo_point_2d" not in _plan(without_location)
+    whole = inputs.deduped(spark, small).drop("location")
+    assert whole.exceptAll(without_location).isEmpty() and without_location.exceptAll(whole).isEmpty()
