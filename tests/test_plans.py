@@ -4,7 +4,7 @@ join never meets individual readings."""
 from flowmarts.operators import marts as M
 from flowmarts.operators import periods as P
 from flowmarts.operators import weather as W
-from flowmarts.plans import inputs
+from flowmarts.plans import inputs, jobs
 
 
 def _plan(df):
@@ -42,3 +42,8 @@ def test_deduplication_sorts_only_after_the_shuffle(spark, small):
     assert "geo_point_2d" not in _plan(without_location)
     whole = inputs.deduped(spark, small).drop("location")
     assert whole.exceptAll(without_location).isEmpty() and without_location.exceptAll(whole).isEmpty()
+
+
+def test_segment_holiday_profile_deduplicates_once(spark, small):
+    plan = _plan(jobs.segment_holiday_weekday_profile(spark, small))
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "batch_id" in line]) == 1
