@@ -1,10 +1,14 @@
 """Physical plans: scans are pruned and filtered, marts stay in the JVM, and the holiday
 join never meets individual readings."""
 
+from pyspark.sql import functions as F
+
+from flowmarts.operators import city as C
 from flowmarts.operators import marts as M
 from flowmarts.operators import periods as P
 from flowmarts.operators import weather as W
-from flowmarts.plans import inputs, jobs
+from flowmarts.plans import inputs, jobs, modeling
+from flowmarts.streaming.jobs import first_arrivals
 
 
 def _plan(df):
@@ -47,3 +51,8 @@ def test_deduplication_sorts_only_after_the_shuffle(spark, small):
 def test_segment_holiday_profile_deduplicates_once(spark, small):
     plan = _plan(jobs.segment_holiday_weekday_profile(spark, small))
     assert len([line for line in plan.splitlines() if "FileScan" in line and "batch_id" in line]) == 1
+
+
+def test_first_arrivals_are_sorted_only_after_the_shuffle(spark, small):
+    plan = _plan(first_arrivals(inputs.clean(spark, small, lineage=True).withColumn("_f", F.col("fetched_at"))))
+    assert plan.count("Sort [") == 1 and "WindowGroupLimit" not in plan
