@@ -56,3 +56,12 @@ def test_segment_holiday_profile_deduplicates_once(spark, small):
 def test_first_arrivals_are_sorted_only_after_the_shuffle(spark, small):
     plan = _plan(first_arrivals(inputs.clean(spark, small, lineage=True).withColumn("_f", F.col("fetched_at"))))
     assert plan.count("Sort [") == 1 and "WindowGroupLimit" not in plan
+
+
+def _version_scans(plan):
+    """Scans of the readings with their batches, which only de-duplication needs."""
+    return len([line for line in plan.splitlines() if "FileScan" in line and "batch_id" in line])
+
+
+def test_deduplicated_readings_of_a_sensor_stay_together(spark, small):
+    assert _plan(jobs.congestion_episodes(spark, small)).count("Exchange") == 1
