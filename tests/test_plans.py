@@ -65,3 +65,7 @@ def _version_scans(plan):
 
 def test_deduplicated_readings_of_a_sensor_stay_together(spark, small):
     assert _plan(jobs.congestion_episodes(spark, small)).count("Exchange") == 1
+
+
+def test_weekly_change_deduplicates_once(spark, small):
+    assert _version_scans(_plan(jobs.week_over_week_change(spark, small))) == 1
