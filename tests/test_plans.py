@@ -69,3 +69,7 @@ def test_deduplicated_readings_of_a_sensor_stay_together(spark, small):
 
 def test_weekly_change_deduplicates_once(spark, small):
     assert _version_scans(_plan(jobs.week_over_week_change(spark, small))) == 1
+
+
+def test_outliers_are_found_without_a_join(spark, small):
+    assert "Join" not in _plan(jobs.flow_outliers(spark, small))
