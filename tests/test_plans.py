@@ -73,3 +73,9 @@ def test_weekly_change_deduplicates_once(spark, small):
 
 def test_outliers_are_found_without_a_join(spark, small):
     assert "Join" not in _plan(jobs.flow_outliers(spark, small))
+
+
+def test_congestion_factors_bring_the_flags_to_the_readings(spark, small):
+    assert "SortMergeJoin" not in _plan(C.congestion_factors(
+        inputs.deduped(spark, small), P.instant_flags(inputs.clean(spark, small), inputs.periods(spark, small)).checkpoint(),
+        inputs.city_hours(spark, small).checkpoint())).split("BroadcastExchange")[0]
