@@ -79,3 +79,7 @@ def test_congestion_factors_bring_the_flags_to_the_readings(spark, small):
     assert "SortMergeJoin" not in _plan(C.congestion_factors(
         inputs.deduped(spark, small), P.instant_flags(inputs.clean(spark, small), inputs.periods(spark, small)).checkpoint(),
         inputs.city_hours(spark, small).checkpoint())).split("BroadcastExchange")[0]
+
+
+def test_changeover_traffic_shuffles_the_segments_once(spark, small):
+    assert _plan(jobs.holiday_changeover_traffic(spark, small)).count("Exchange hashpartitioning(segment") == 1
