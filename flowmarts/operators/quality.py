@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmarts import CITY_TZ
@@ -21,13 +21,13 @@ def batch_quality_report(bronze: DataFrame, tz: str = CITY_TZ) -> DataFrame:
     map-side), so the batch statistics read each distinct row once."""
     distinct = bronze.groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("_m"))
     ts = parse_instant("t_1h", tz)
-    m = F.col("_m")
-    return distinct.groupBy("batch_id").agg(
-        F.min("fetched_at").alias("fetched_at"), F.sum(m).alias("n_rows"),
-        F.sum(F.when(F.col("q").isNull(), m).otherwise(0)).alias("n_null_flow"),
-        F.sum(F.when(F.col("q") < 0, m).otherwise(0)).alias("n_negative_flow"),
-        F.sum(F.when(ts.isNull(), m).otherwise(0)).alias("n_bad_time"),
-        (F.sum(m) - F.count(F.lit(1))).alias("n_repeated"),
+    same = Window.partitionBy(*BRONZE_COLUMNS).orderBy("batch_id")
+    rows = bronze.repartition("batch_id").withColumn("_repeats", F.lag(F.lit(1)).over(same))
+    return rows.groupBy("batch_id").agg(
+        F.min("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("q").isNull(), 1)).alias("n_null_flow"),
+        F.count(F.when(F.col("q") < 0, 1)).alias("n_negative_flow"),
+        F.count(F.when(ts.isNull(), 1)).alias("n_bad_time"), F.count("_repeats").alias("n_repeated"),
         F.min(ts).alias("min_ts"), F.max(ts).alias("max_ts"))
 
 

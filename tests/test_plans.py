@@ -83,3 +83,8 @@ def test_congestion_factors_bring_the_flags_to_the_readings(spark, small):
 
 def test_changeover_traffic_shuffles_the_segments_once(spark, small):
     assert _plan(jobs.holiday_changeover_traffic(spark, small)).count("Exchange hashpartitioning(segment") == 1
+
+
+def test_batch_report_keeps_no_table_of_distinct_rows(spark, small):
+    plan = _plan(jobs.batch_quality_report(spark, small))
+    assert not [line for line in plan.splitlines() if "HashAggregate(keys=" in line and "t_1h" in line.split("functions=")[0]]
