@@ -17,9 +17,8 @@ def batch_quality_report(bronze: DataFrame, tz: str = CITY_TZ) -> DataFrame:
     """Per landed batch: rows, null and negative flows, unparsable times, repeated rows
     (rows minus distinct rows, nulls equal) and the span of parsed reading times.
 
-    Rows are first collapsed to distinct full rows with their multiplicity (combined
-    map-side), so the batch statistics read each distinct row once."""
-    distinct = bronze.groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("_m"))
+    The rows of a batch meet in one partition and are sorted there, which brings equal rows together.
+    Nearly all rows differ, so a table of the distinct ones would only fill the memory."""
     ts = parse_instant("t_1h", tz)
     same = Window.partitionBy(*BRONZE_COLUMNS).orderBy("batch_id")
     rows = bronze.repartition("batch_id").withColumn("_repeats", F.lag(F.lit(1)).over(same))
@@ -45,13 +44,16 @@ def late_arrival_report(bronze: DataFrame, tz: str = CITY_TZ) -> DataFrame:
 
 def duplicate_readings_report(bronze: DataFrame, tz: str = CITY_TZ) -> DataFrame:
     """(sensor, instant) keys reported more than once, with their batches and distinct
-    flow values; ``conflicting`` when the flows disagree."""
+    flow values; ``conflicting`` when the flows disagree.
+
+    A sensor's rows meet in one partition, where the few keys with several rows are picked first."""
     r = bronze.select(F.col("iu_ac").alias("sensor_id"), parse_instant("t_1h", tz).alias("ts"), "batch_id", "q")
-    r = r.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull())
-    g = r.groupBy("sensor_id", "ts").agg(F.count(F.lit(1)).alias("n_rows"),
+    r = r.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull()).repartition("sensor_id")
+    several = r.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("sensor_id", "ts"))).where("_n > 1")
+    g = several.groupBy("sensor_id", "ts").agg(F.count(F.lit(1)).alias("n_rows"),
                                          F.countDistinct("batch_id").alias("n_batches"),
                                          F.countDistinct("q").alias("n_flow_values"))
-    return g.where(F.col("n_rows") > 1).withColumn("conflicting", F.col("n_flow_values") > 1)
+    return g.withColumn("conflicting", F.col("n_flow_values") > 1)
 
 
 def validate_readings(bronze: DataFrame, tz: str = CITY_TZ) -> DataFrame:

@@ -88,3 +88,7 @@ def test_changeover_traffic_shuffles_the_segments_once(spark, small):
 def test_batch_report_keeps_no_table_of_distinct_rows(spark, small):
     plan = _plan(jobs.batch_quality_report(spark, small))
     assert not [line for line in plan.splitlines() if "HashAggregate(keys=" in line and "t_1h" in line.split("functions=")[0]]
+
+
+def test_duplicates_report_shuffles_once(spark, small):
+    assert _plan(jobs.duplicate_readings_report(spark, small)).count("Exchange") == 1
