@@ -50,31 +50,30 @@ def with_known_history(readings: DataFrame, versions: DataFrame) -> DataFrame:
     and of several landed ones the latest. ``readings`` hold one row per sensor and instant.
 
     A version becomes usable at the later of its landing and the moment after its own hour. In that
-    order, the last reading is a running maximum over each sensor. Versions bring their flow to the
-    instants a day and a week later themselves, so no reading searches for them.
+    order, the last reading is a running maximum over each sensor, and the flow of a day or a week ago
+    one over the versions of that hour. All rows of a sensor meet once for this.
     """
-    landed = versions.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("flow").isNotNull()).select(
-        "sensor_id", "ts", "fetched_at", "flow")
-    later = landed.select("sensor_id", "fetched_at", "flow", F.inline(F.array(*(
-        F.struct(F.timestamp_micros(F.unix_micros("ts") + hours * HOUR_US).alias("ts"), F.lit(name).alias("lag"))
-        for name, hours in LAGS.items()))))
-    lags = later.where(F.col("fetched_at") <= F.col("ts")).groupBy("sensor_id", "ts").agg(*(
-        F.max(F.when(F.col("lag") == name, F.struct("fetched_at", "flow")))["flow"].alias(name) for name in LAGS))
-
-    row = F.struct(*readings.columns)
-    asked = readings.select("sensor_id", F.unix_micros("ts").alias("at"), row.alias("row"))
+    landed = versions.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("flow").isNotNull())
+    asked = readings.select("sensor_id", F.unix_micros("ts").alias("at"), F.struct(*readings.columns).alias("row"))
     usable = landed.select("sensor_id", F.greatest(F.unix_micros("fetched_at"), F.unix_micros("ts") + 1).alias("at"),
                            F.struct("ts", "fetched_at", "flow").alias("known"))
     newest = F.max("known").over(Window.partitionBy("sensor_id").orderBy("at"))
-    found = (asked.unionByName(usable, allowMissingColumns=True).withColumn("newest", newest).where("row IS NOT NULL")
-             .select("row.*", F.col("newest.ts").alias("last_ts"), F.col("newest.flow").alias("last_flow")))
-    return found.join(lags, ["sensor_id", "ts"], "left")
+    found = asked.unionByName(usable, allowMissingColumns=True).withColumn("newest", newest)
+    latest = F.max(F.when(F.col("known.fetched_at").isNotNull(), F.struct("known.fetched_at", "known.flow")))
+    for name, hours in LAGS.items():
+        due = F.coalesce(F.unix_micros("known.ts") + hours * HOUR_US, F.unix_micros("row.ts"))
+        found = found.withColumn("due", due).withColumn(
+            name, latest.over(Window.partitionBy("sensor_id", "due").orderBy("at"))["flow"])
+    return found.where("row IS NOT NULL").select(
+        "row.*", F.col("newest.ts").alias("last_ts"), F.col("newest.flow").alias("last_flow"), *LAGS)
 
 
 def forecast_training_table(readings: DataFrame, versions: DataFrame, forecasts: DataFrame, flags: DataFrame) -> DataFrame:
     """Each reading's ``flow`` beside only what was known at its time: earlier flows, the weather
-    forecast and school holidays. ``forecasts`` and ``flags`` have one row per instant."""
+    forecast and school holidays. ``forecasts`` and ``flags`` have one row per instant, so they are
+    small: readings are hourly."""
     rows = with_known_history(readings.select("sensor_id", "ts", "hour_of_day", "day_of_week", "flow"), versions)
-    return (rows.join(forecasts.select("ts", "temperature", "precipitation"), "ts", "left").join(flags, "ts", "left")
+    return (rows.join(F.broadcast(forecasts.select("ts", "temperature", "precipitation")), "ts", "left")
+            .join(F.broadcast(flags), "ts", "left")
             .select("sensor_id", "ts", "hour_of_day", "day_of_week", "flow", "last_ts", "last_flow", *LAGS,
                     "temperature", "precipitation", "in_period"))

@@ -92,3 +92,7 @@ def test_batch_report_keeps_no_table_of_distinct_rows(spark, small):
 
 def test_duplicates_report_shuffles_once(spark, small):
     assert _plan(jobs.duplicate_readings_report(spark, small)).count("Exchange") == 1
+
+
+def test_training_table_deduplicates_once(spark, small):
+    assert _version_scans(_plan(jobs.forecast_training_table(spark, small))) == 1
