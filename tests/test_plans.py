@@ -96,3 +96,7 @@ def test_duplicates_report_shuffles_once(spark, small):
 
 def test_training_table_deduplicates_once(spark, small):
     assert _version_scans(_plan(jobs.forecast_training_table(spark, small))) == 1
+
+
+def test_forecast_features_deduplicate_once(spark, small):
+    assert _version_scans(_plan(modeling.forecast_rows(spark, small))) == 1
