@@ -100,3 +100,7 @@ def test_training_table_deduplicates_once(spark, small):
 
 def test_forecast_features_deduplicate_once(spark, small):
     assert _version_scans(_plan(modeling.forecast_rows(spark, small))) == 1
+
+
+def test_occupancy_is_filled_from_saved_readings(spark, small):
+    assert _version_scans(_plan(modeling.occupancy_imputation(spark, small))) == 0
