@@ -1,13 +1,16 @@
 """Round trips for landing, sinks and the refresh jobs."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from flowmarts import CITY_TZ
 from flowmarts.operators.readings import dedupe_readings
 from flowmarts.plans import inputs, jobs, landing, refresh, upsert
 from flowmarts.schemas import TRAFFIC_RESPONSES
 from flowmarts.sources.readers import read_bronze_json, read_calendar_json
-from flowmarts.sources.sinks import publish_tables
+from flowmarts.sources.sinks import append_json_batches, publish_tables
 
 
 def test_land_traffic_appends_batches(spark, small, tmp_root):
@@ -95,3 +98,9 @@ def test_published_tables_change_over_in_one_step(spark, tmp_root):
     spark.sql("DROP TABLE replaced_test.gold_roads")
     publish_tables(spark, {"roads": spark.range(4)}, "replaced_test", location=tmp_root)
     assert spark.table("replaced_test.gold_roads").count() == 4
+
+
+def test_a_batch_lands_in_one_file(spark, tmp_root):
+    records = spark.range(0, 100, numPartitions=4).selectExpr("concat('batch', id % 2) AS batch_id", "id AS q")
+    assert append_json_batches(records, f"{tmp_root}/raw") == 100
+    assert len(spark.read.json(f"{tmp_root}/raw").inputFiles()) == 2
