@@ -17,12 +17,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmarts import CITY_TZ
 from flowmarts.functions.temporal import local_date
-from flowmarts.operators.readings import DEDUPED_COLUMNS, dedupe_readings
+from flowmarts.operators.readings import DEDUPED_COLUMNS, dedupe_readings, latest_version_first
 from flowmarts.sources.sinks import cluster_for_partitions
 
 
@@ -92,14 +92,24 @@ def withdraw_batches(spark: SparkSession, root: str, landed: DataFrame, batches:
                           F.when(F.col("new").isNull(), "removed").otherwise("restored").alias("outcome"))
 
 
+def latest_by_day(rows: DataFrame, tz: str) -> DataFrame:
+    """The latest version of each reading and its local ``day``, in the order in which days are written.
+
+    Rows are put in that order first, which brings the versions of a reading together as well, so they
+    are shuffled once for both."""
+    key = ["day", "sensor_id", "ts"]
+    ordered = cluster_for_partitions(rows.withColumn("day", local_date("ts", tz)), ["day"], key[1:])
+    before = F.lag(F.lit(True)).over(Window.partitionBy(*key).orderBy(*latest_version_first()))
+    return ordered.withColumn("_before", before).where("_before IS NULL").select(*DEDUPED_COLUMNS, "day")
+
+
 def merge_batches(spark: SparkSession, root: str, incoming: DataFrame, tz: str = CITY_TZ) -> None:
     """Merge clean readings with lineage (``batch_id``, ``fetched_at``) into the table."""
     table, ledger, batch = f"{root}/table", f"{root}/ledger", ["batch_id", "fetched_at"]
     if _exists(spark, ledger):
         incoming = incoming.join(spark.read.parquet(ledger), batch, "left_anti")
-    incoming = without_withdrawn(spark, root, incoming).persist()
+    incoming = without_withdrawn(spark, root, incoming)
     if incoming.isEmpty():
-        incoming.unpersist()
         return
     rows = incoming.select(*DEDUPED_COLUMNS).where(
         F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("flow").isNotNull())
@@ -107,11 +117,11 @@ def merge_batches(spark: SparkSession, root: str, incoming: DataFrame, tz: str =
     if _exists(spark, table):
         before = spark.read.parquet(table).join(touched, "day", "left_semi").select(*DEDUPED_COLUMNS)
         rows = before.unionByName(rows)
-    merged = cluster_for_partitions(dedupe_readings(rows).withColumn("day", local_date("ts", tz)),
-                                    ["day"], ["sensor_id", "ts"])
-    _replace_days(spark, root, _staged(spark, root, merged))
+        # staged, as the days to replace are read here
+        _replace_days(spark, root, _staged(spark, root, latest_by_day(rows, tz)))
+    else:
+        _replace_days(spark, root, latest_by_day(rows, tz))
     incoming.select(*batch).distinct().write.mode("append").parquet(ledger)
-    incoming.unpersist()
 
 
 def upsert_in_runs(spark: SparkSession, clean: DataFrame, root: str, tz: str = CITY_TZ) -> DataFrame:

@@ -104,3 +104,8 @@ def test_a_batch_lands_in_one_file(spark, tmp_root):
     records = spark.range(0, 100, numPartitions=4).selectExpr("concat('batch', id % 2) AS batch_id", "id AS q")
     assert append_json_batches(records, f"{tmp_root}/raw") == 100
     assert len(spark.read.json(f"{tmp_root}/raw").inputFiles()) == 2
+
+
+def test_a_merge_shuffles_the_readings_once(spark, small):
+    latest = upsert.latest_by_day(inputs.clean(spark, small, lineage=True), CITY_TZ)
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
