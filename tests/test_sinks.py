@@ -109,3 +109,8 @@ def test_a_batch_lands_in_one_file(spark, tmp_root):
 def test_a_merge_shuffles_the_readings_once(spark, small):
     latest = upsert.latest_by_day(inputs.clean(spark, small, lineage=True), CITY_TZ)
     assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_the_first_merge_writes_the_readings_once(spark, small, tmp_root):
+    upsert.merge_batches(spark, tmp_root, inputs.clean(spark, small, lineage=True))
+    assert not os.path.exists(f"{tmp_root.removeprefix('file:')}/staging")
