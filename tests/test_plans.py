@@ -76,9 +76,9 @@ def test_outliers_are_found_without_a_join(spark, small):
 
 
 def test_congestion_factors_bring_the_flags_to_the_readings(spark, small):
-    assert "SortMergeJoin" not in _plan(C.congestion_factors(
-        inputs.deduped(spark, small), P.instant_flags(inputs.clean(spark, small), inputs.periods(spark, small)).checkpoint(),
-        inputs.city_hours(spark, small).checkpoint())).split("BroadcastExchange")[0]
+    flags = P.instant_flags(inputs.clean(spark, small), inputs.periods(spark, small)).checkpoint()
+    plan = _plan(C.congestion_factors(inputs.deduped(spark, small), flags, inputs.city_hours(spark, small).checkpoint()))
+    assert plan.count("BroadcastHashJoin") == 2
 
 
 def test_changeover_traffic_shuffles_the_segments_once(spark, small):
