@@ -60,6 +60,13 @@ def without_withdrawn(spark: SparkSession, root: str, rows: DataFrame) -> DataFr
     return rows.join(spark.read.parquet(path), "batch_id", "left_anti") if _exists(spark, path) else rows
 
 
+def versions_of(landed: DataFrame, readings: DataFrame) -> DataFrame:
+    """Rows of ``landed`` with the sensor and time of one of ``readings``. As sensors report by the hour,
+    the times are few, and rows with other times are left out before any shuffle."""
+    return (landed.join(F.broadcast(readings.select("ts").distinct()), "ts", "left_semi")
+            .join(readings, ["sensor_id", "ts"], "left_semi"))
+
+
 def withdraw_batches(spark: SparkSession, root: str, landed: DataFrame, batches: DataFrame, tz: str = CITY_TZ) -> DataFrame:
     """Take ``batches`` (their ``batch_id``) out of the table and bring back the versions they replaced.
 
@@ -75,7 +82,7 @@ def withdraw_batches(spark: SparkSession, root: str, landed: DataFrame, batches:
     table = spark.read.parquet(f"{root}/table")
     old = table.join(withdrawn, "batch_id", "left_semi").select(
         *key, "day", F.col("flow").alias("old_flow"), F.col("batch_id").alias("old_batch_id"))
-    rest = dedupe_readings(without_withdrawn(spark, root, landed).join(old, key, "left_semi"))
+    rest = dedupe_readings(versions_of(without_withdrawn(spark, root, landed), old))
     report = f"{root}/withdrawals/{uuid.uuid4().hex[:12]}"
     old.join(rest.select(*key, F.struct(*DEDUPED_COLUMNS).alias("new")), key, "left").write.parquet(report)
     changed = spark.read.parquet(report)
@@ -92,13 +99,13 @@ def withdraw_batches(spark: SparkSession, root: str, landed: DataFrame, batches:
                           F.when(F.col("new").isNull(), "removed").otherwise("restored").alias("outcome"))
 
 
-def latest_by_day(rows: DataFrame, tz: str) -> DataFrame:
+def latest_by_day(rows: DataFrame, tz: str, n_rows: int | None = None) -> DataFrame:
     """The latest version of each reading and its local ``day``, in the order in which days are written.
 
     Rows are put in that order first, which brings the versions of a reading together as well, so they
-    are shuffled once for both."""
+    are shuffled once for both. ``n_rows``, their number, keeps the sort in memory."""
     key = ["day", "sensor_id", "ts"]
-    ordered = cluster_for_partitions(rows.withColumn("day", local_date("ts", tz)), ["day"], key[1:])
+    ordered = cluster_for_partitions(rows.withColumn("day", local_date("ts", tz)), ["day"], key[1:], n_rows)
     before = F.lag(F.lit(True)).over(Window.partitionBy(*key).orderBy(*latest_version_first()))
     return ordered.withColumn("_before", before).where("_before IS NULL").select(*DEDUPED_COLUMNS, "day")
 
@@ -109,19 +116,21 @@ def merge_batches(spark: SparkSession, root: str, incoming: DataFrame, tz: str =
     if _exists(spark, ledger):
         incoming = incoming.join(spark.read.parquet(ledger), batch, "left_anti")
     incoming = without_withdrawn(spark, root, incoming)
-    if incoming.isEmpty():
+    batches = incoming.groupBy(*batch).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    n_rows = batches.agg(F.sum("n")).first()[0]
+    if not n_rows:
         return
     rows = incoming.select(*DEDUPED_COLUMNS).where(
         F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("flow").isNotNull())
     touched = rows.select(local_date("ts", tz).alias("day")).distinct()
     if _exists(spark, table):
         before = spark.read.parquet(table).join(touched, "day", "left_semi").select(*DEDUPED_COLUMNS)
-        rows = before.unionByName(rows)
+        rows, n_rows = before.unionByName(rows), n_rows + before.count()
         # staged, as the days to replace are read here
-        _replace_days(spark, root, _staged(spark, root, latest_by_day(rows, tz)))
+        _replace_days(spark, root, _staged(spark, root, latest_by_day(rows, tz, n_rows)))
     else:
-        _replace_days(spark, root, latest_by_day(rows, tz))
-    incoming.select(*batch).distinct().write.mode("append").parquet(ledger)
+        _replace_days(spark, root, latest_by_day(rows, tz, n_rows))
+    batches.select(*batch).write.mode("append").parquet(ledger)
 
 
 def upsert_in_runs(spark: SparkSession, clean: DataFrame, root: str, tz: str = CITY_TZ) -> DataFrame:

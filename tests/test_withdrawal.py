@@ -17,6 +17,22 @@ def landed(spark):
         F.lit(8).alias("hour_of_day"), F.lit(4).alias("day_of_week"), "batch_id", F.timestamp_seconds(F.col("n") + 1_720_000_000).alias("fetched_at"))
 
 
+def test_only_readings_of_the_withdrawn_hours_are_shuffled(spark):
+    rows = landed(spark)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    found = upsert.versions_of(rows, rows.where("sensor_id = 'a' AND flow = 99").select("sensor_id", "ts"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.index("Exchange hashpartitioning(sensor_id") < plan.index("BroadcastHashJoin [ts")
+    assert {(r.sensor_id, r.flow) for r in found.collect()} == {("a", 10.0), ("a", 99.0)}
+
+
+def test_many_readings_are_merged_in_tasks_that_fit_memory(spark):
+    ordered = upsert.latest_by_day(landed(spark), "UTC", n_rows=20_000_000)
+    assert "rangepartitioning(day" in (plan := ordered._jdf.queryExecution().executedPlan().toString()) and ", 41)" in plan
+
+
 def test_the_table_is_as_if_the_batches_had_never_come(spark, tmp_root):
     rows = landed(spark)
     upsert.merge_batches(spark, tmp_root, rows.where("batch_id <> 'two'"))
