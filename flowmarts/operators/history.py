@@ -22,17 +22,21 @@ def traffic_index(readings: DataFrame, tz: str = CITY_TZ) -> DataFrame:
     the last month before it with any readings, so a sensor that falls silent or is new changes
     nothing. ``index_value`` chains the ratios from 100 and stays null after a month that can't be
     compared. Takes one reading per sensor and instant.
+
+    De-duplicated readings of a sensor are in one partition. There its slots are compared and added up
+    by month, so only these few sums are saved and shuffled.
     """
     slot = ["sensor_id", "day_of_week", "hour_of_day"]
     levels = (readings.groupBy(*slot, F.trunc(local_date("ts", tz), "month").alias("month"))
-              .agg(F.avg("flow").alias("level")).checkpoint())
+              .agg(F.avg("flow").alias("level")))
+    earlier = F.lag(F.struct("month", "level")).over(Window.partitionBy(*slot).orderBy("month"))
+    sums = (levels.withColumn("earlier", earlier).groupBy("sensor_id", "month", F.col("earlier.month").alias("before"))
+            .agg(F.count(F.lit(1)).alias("n_slots"), F.sum("level").alias("now"), F.sum("earlier.level").alias("then")).checkpoint())
     by_month = Window.orderBy("month")  # one row per month
-    months = (levels.groupBy("month").agg(F.count_distinct("sensor_id").alias("n_sensors"))
+    months = (sums.groupBy("month").agg(F.count_distinct("sensor_id").alias("n_sensors"))
               .withColumn("before", F.lag("month").over(by_month)))
-    earlier = F.lag(F.struct("month", "level")).over(Window.partitionBy(*slot).orderBy("month"))
-    compared = (levels.withColumn("earlier", earlier).where("earlier IS NOT NULL")
-                .groupBy("month", F.col("earlier.month").alias("before"))
-                .agg(F.count(F.lit(1)).alias("n_slots"), F.sum("level").alias("now"), F.sum("earlier.level").alias("then")))
+    compared = sums.where("before IS NOT NULL").groupBy("month", "before").agg(
+        *(F.sum(c).alias(c) for c in ("n_slots", "now", "then")))
     rows = months.join(compared, ["month", "before"], "left").select(
         "month", "before", "n_sensors", F.coalesce("n_slots", F.lit(0).cast("long")).alias("n_slots"),
         F.when(F.col("then") != 0, F.col("now") / F.col("then")).alias("ratio"))

@@ -48,6 +48,23 @@ def test_deduplication_sorts_only_after_the_shuffle(spark, small):
     assert whole.exceptAll(without_location).isEmpty() and without_location.exceptAll(whole).isEmpty()
 
 
+def test_deduplication_shuffles_only_what_is_used(spark, small):
+    few = ["sensor_id", "ts", "flow", "hour_of_day"]
+    flows = inputs.deduped(spark, small, columns=few)
+    plan = _plan(flows)
+    assert "batch_id" not in plan and "libelle" not in plan and "etat_trafic" not in plan
+    whole = inputs.deduped(spark, small).select(*few)
+    assert whole.exceptAll(flows).isEmpty() and flows.exceptAll(whole).isEmpty()
+
+
+def test_traffic_index_saves_only_sums(spark, small, monkeypatch):
+    saved, save = [], type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, *a, **b: saved.append(df) or save(df, *a, **b))
+    jobs.traffic_index(spark, small)
+    assert len(saved) == 1 and "day_of_week" not in saved[0].columns
+    assert _plan(saved[0]).split("Initial Plan")[0].count("Exchange") == 1
+
+
 def test_segment_holiday_profile_deduplicates_once(spark, small):
     plan = _plan(jobs.segment_holiday_weekday_profile(spark, small))
     assert len([line for line in plan.splitlines() if "FileScan" in line and "batch_id" in line]) == 1
